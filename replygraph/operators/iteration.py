@@ -8,8 +8,10 @@ persisted once and released by the operator that persisted them.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from replygraph.runtime import broadcast_row_limit, checkpoint_dir
@@ -21,6 +23,20 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def materialize_observed(df: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
+    """Checkpoint ``df`` and compute aggregate ``metrics`` over it in the same job.
+
+    Loop control (frontier sizes, overflow flags, largest change) is read from
+    the observation, so a round costs one job instead of a checkpoint plus
+    separate counting jobs.
+    """
+    checkpoint_dir(df.sparkSession)
+    observation = Observation(f"round-{uuid.uuid4().hex}")
+    observed = df.observe(observation, *[m.alias(name) for name, m in metrics.items()])
+    table = observed.checkpoint(eager=True)
+    return table, observation.get
+
+
 def keep(df: DataFrame) -> DataFrame:
     """Persist a loop-invariant table in memory, spilling to disk."""
     return df.persist(StorageLevel.MEMORY_AND_DISK)

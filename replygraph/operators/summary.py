@@ -23,7 +23,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from replygraph.operators.iteration import keep, materialize, sized_broadcast
+from replygraph.operators.iteration import keep, materialize, materialize_observed, sized_broadcast
 from replygraph.operators.traversal import bfs
 
 _BITS = 64
@@ -77,28 +77,28 @@ def connected_components(und: DataFrame, nodes: DataFrame | None = None) -> Data
         nodes = undirected_nodes(und)
     adj = keep(adjacency(und))
     try:
-        labels = materialize(nodes.select("node", F.col("node").alias("component")).distinct())
-        changed = labels
-        while True:
-            n_changed = changed.count()
-            if n_changed == 0:
-                break
+        labels, stats = materialize_observed(
+            nodes.select("node", F.col("node").alias("component")).distinct(), n=F.count(F.lit(1)))
+        changed, n_changed = labels, stats["n"]
+        while n_changed:
             sent = sized_broadcast(changed, n_changed)
             offers = (
                 adj.join(sent, adj.src == sent.node, "inner")
                 .groupBy(F.col("dst").alias("node"))
                 .agg(F.min("component").alias("offer"))
             )
-            improved = materialize(
-                offers.join(labels, "node", "inner")
-                .where(F.col("offer") < F.col("component"))
-                .select("node", F.col("offer").alias("component"))
+            # One table per round: every label, improved where an offer is smaller.
+            merged, stats = materialize_observed(
+                labels.join(offers, "node", "left").select(
+                    "node",
+                    F.least("component", F.coalesce("offer", "component")).alias("component"),
+                    (F.col("offer") < F.col("component")).alias("_changed"),
+                ),
+                n=F.sum(F.col("_changed").cast("long")),
             )
-            labels = materialize(
-                labels.join(improved.withColumnRenamed("component", "better"), "node", "left")
-                .select("node", F.coalesce("better", "component").alias("component"))
-            )
-            changed = improved
+            n_changed = stats["n"] or 0
+            changed = merged.where(F.col("_changed")).select("node", "component")
+            labels = merged.select("node", "component")
     finally:
         adj.unpersist()
     return labels
@@ -138,16 +138,20 @@ def _index_sources(sources: DataFrame, n_sources: int) -> DataFrame:
 
 
 def _searched(adj: DataFrame, indexed: DataFrame) -> DataFrame:
-    """Bit-parallel search from indexed sources: ``node, eccentricity`` per source."""
+    """Bit-parallel search from indexed sources: ``node, eccentricity`` per source.
+
+    Each round joins the frontier masks to the adjacency, ORs them per
+    ``(node, blk)`` and merges them into the visited masks with one full outer
+    join; the merged table holds both the visited masks and the newly set
+    bits, so a round is a single job.
+    """
+    zero = F.lit(0).cast("long")
     start = indexed.groupBy("node", "blk").agg(F.bit_or(F.expr("shiftleft(CAST(1 AS BIGINT), bit)")).alias("mask"))
-    visited = materialize(start)
-    frontier = visited
+    visited, stats = materialize_observed(start, n=F.count(F.lit(1)))
+    frontier, n_frontier = visited, stats["n"]
     advanced = []
     rnd = 0
-    while True:
-        n_frontier = frontier.count()
-        if n_frontier == 0:
-            break
+    while n_frontier:
         rnd += 1
         front = sized_broadcast(frontier, n_frontier)
         reach = (
@@ -155,23 +159,22 @@ def _searched(adj: DataFrame, indexed: DataFrame) -> DataFrame:
             .groupBy(F.col("dst").alias("node"), "blk")
             .agg(F.bit_or("mask").alias("reach"))
         )
-        new = materialize(
-            reach.join(visited, ["node", "blk"], "left")
-            .select("node", "blk",
-                    (F.col("reach").bitwiseAND(F.bitwise_not(F.coalesce("mask", F.lit(0).cast("long"))))).alias("mask"))
-            .where(F.col("mask") != 0)
+        old = F.coalesce("mask", zero)
+        fresh = F.coalesce("reach", zero).bitwiseAND(F.bitwise_not(old))
+        merged, stats = materialize_observed(
+            visited.join(reach, ["node", "blk"], "full").select(
+                "node", "blk", old.bitwiseOR(fresh).alias("mask"), fresh.alias("fresh")),
+            n=F.sum((F.col("fresh") != 0).cast("long")),
         )
-        advanced.append(new.groupBy("blk").agg(F.bit_or("mask").alias("mask")).withColumn("round", F.lit(rnd)))
-        visited = materialize(
-            visited.unionByName(new).groupBy("node", "blk").agg(F.bit_or("mask").alias("mask"))
-        )
-        frontier = new
+        n_frontier = stats["n"] or 0
+        frontier = merged.where(F.col("fresh") != 0).select("node", "blk", F.col("fresh").alias("mask"))
+        if n_frontier:
+            advanced.append(frontier.groupBy("blk").agg(F.bit_or("mask").alias("mask")).withColumn("round", F.lit(rnd)))
+        visited = merged.select("node", "blk", "mask")
     if not advanced:
         return indexed.select("node", F.lit(0).alias("eccentricity"))
-    rounds = materialize(reduce(DataFrame.unionByName, advanced))
-    hit = indexed.join(rounds, "blk", "inner").where(
-        F.expr("shiftright(mask, bit) & 1") == 1
-    )
+    rounds = reduce(DataFrame.unionByName, advanced)
+    hit = indexed.join(rounds, "blk", "inner").where(F.expr("shiftright(mask, bit) & 1") == 1)
     last = hit.groupBy("node").agg(F.max("round").alias("eccentricity"))
     return indexed.join(last, "node", "left").select(
         "node", F.coalesce("eccentricity", F.lit(0)).cast("int").alias("eccentricity")
@@ -198,47 +201,79 @@ def eccentricities(und: DataFrame, sources: DataFrame, batch_sources: int = DEFA
 
 
 def _hub(und: DataFrame) -> int | None:
-    """A node of highest degree (smallest id on ties), a good centre to search from."""
+    """A node of highest degree (smallest id on ties)."""
     deg = adjacency(und).groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("d"))
     best = deg.orderBy(F.col("d").desc(), F.col("node").asc()).limit(1).collect()
     return best[0].node if best else None
 
 
 def _levels(und: DataFrame, origin: int) -> DataFrame:
+    """Distances from one node: ``node, depth``."""
     spark = und.sparkSession
     directed = adjacency(und).select(F.col("src").alias("from_node"), F.col("dst").alias("to_node"))
     origins = spark.createDataFrame([(origin,)], "node bigint")
-    return materialize(bfs(directed, origins, max_depth=1 << 30, count_paths=False).select("node", "depth"))
+    return bfs(directed, origins, max_depth=1 << 30, count_paths=False).select("node", "depth")
 
 
-def diameter_of_connected(und: DataFrame) -> int:
-    """Exact diameter of a connected undirected graph (0 for no edges), by iFUB."""
+def _farthest(levels: DataFrame):
+    return levels.orderBy(F.col("depth").desc(), F.col("node").asc()).limit(1).first()
+
+
+def _sweep(und: DataFrame):
+    """Two-sweep from a hub: (lower bound on the diameter, a central node).
+
+    The hub's farthest node ``a`` is searched from; ``ecc(a)`` is a lower
+    bound, and a node halfway along a shortest path from ``a`` to its
+    farthest node ``b`` is a good centre for iFUB.
+    """
     hub = _hub(und)
     if hub is None:
+        return 0, None
+    a = _farthest(_levels(und, hub))
+    from_a = _levels(und, a.node)
+    b = _farthest(from_a)
+    if b.depth < 2:
+        return b.depth, a.node
+    from_b = _levels(und, b.node).withColumnRenamed("depth", "db")
+    half = b.depth // 2
+    mid = (
+        from_a.where(F.col("depth") == half).join(from_b, "node")
+        .where(F.col("depth") + F.col("db") == b.depth)
+        .orderBy("node").limit(1).first()
+    )
+    return b.depth, mid.node
+
+
+def diameter_of_connected(und: DataFrame) -> int:
+    """Exact diameter of a connected undirected graph (0 for no edges), by iFUB.
+
+    Search from a central node u; its levels F_i at distance i from u. Any two
+    nodes within distance i-1 of u are at most 2(i-1) apart, so once the best
+    eccentricity found among the outer levels exceeds 2(i-1) it is the
+    diameter. Levels are processed outermost first, each as one bit-parallel
+    multi-source search.
+    """
+    lower, centre = _sweep(und)
+    if centre is None:
         return 0
-    levels = _levels(und, hub)
-    ecc_hub = levels.agg(F.max("depth")).first()[0]
-    lower = ecc_hub
-    for i in range(ecc_hub, 0, -1):
+    levels = _levels(und, centre)
+    top = levels.agg(F.max("depth")).first()[0]
+    lower = max(lower, top)
+    for i in range(top, 0, -1):
+        if lower > 2 * i:
+            return lower
         fringe = levels.where(F.col("depth") == i).select("node")
-        b_i = eccentricities(und, fringe).agg(F.max("eccentricity")).first()[0] or 0
-        lower = max(lower, b_i)
+        lower = max(lower, eccentricities(und, fringe).agg(F.max("eccentricity")).first()[0] or 0)
         if lower > 2 * (i - 1):
             return lower
     return lower
 
 
 def two_sweep_eccentricity(und: DataFrame) -> int:
-    """An eccentricity ``d`` of a connected graph with ``D/2 <= d <= D``: two searches,
-    from a hub and then from a farthest node of it, keeping the larger."""
-    hub = _hub(und)
-    if hub is None:
-        return 0
-    levels = _levels(und, hub)
-    far = levels.orderBy(F.col("depth").desc(), F.col("node").asc()).limit(1).first()
-    first = far.depth
-    second = _levels(und, far.node).agg(F.max("depth")).first()[0]
-    return max(first, second)
+    """An eccentricity ``d`` of a connected graph with ``D/2 <= d <= D``: the largest
+    distance from the farthest node of a hub."""
+    lower, _ = _sweep(und)
+    return lower
 
 
 def restrict(und: DataFrame, nodes: DataFrame, n_nodes: int) -> DataFrame:

@@ -24,7 +24,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from replygraph.operators.iteration import keep, materialize, sized_broadcast
+from replygraph.operators.iteration import keep, materialize_observed, sized_broadcast
 
 
 def seed_nodes(origins: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
@@ -75,28 +75,31 @@ def bfs(edges: DataFrame, origins: DataFrame, max_depth: int, by: tuple[str, ...
     by = tuple(by)
     weighted = keep(weighted_edges(edges) if count_paths else
                     edges.where(F.col("from_node").isNotNull()).select("from_node", "to_node").distinct())
+    expandable = F.count("node")
+    overflowed = F.sum(F.col("paths").isNull().cast("long"))
     try:
-        level = materialize(seed_nodes(origins, by))
+        start = seed_nodes(origins, by)
         if not count_paths:
-            level = materialize(level.withColumn("paths", F.lit(1).cast("bigint")))
+            start = start.withColumn("paths", F.lit(1).cast("bigint"))
+        level, seen_now = materialize_observed(start, n=expandable)
         levels = [level]
         visited = [level.select(*by, "node")]
-        frontier = level
+        frontier, n_frontier = level, seen_now["n"]
         for depth in range(1, max_depth + 1):
-            n_frontier = frontier.count()
             if n_frontier == 0:
                 break
             step = expand(frontier, weighted, n_frontier, by, count_paths)
             if not count_paths:
                 step = step.withColumn("paths", F.lit(1).cast("bigint"))
             seen = reduce(DataFrame.unionByName, visited)
-            new = materialize(
-                unvisited(step, seen, by).select(*by, "node", F.lit(depth).alias("depth"), "paths")
+            new, stats = materialize_observed(
+                unvisited(step, seen, by).select(*by, "node", F.lit(depth).alias("depth"), "paths"),
+                n=expandable, overflow=overflowed,
             )
-            if new.where(F.col("paths").isNull()).limit(1).count() > 0:
+            if stats["overflow"]:
                 raise ArithmeticError(f"shortest-path count exceeds 64 bits at depth {depth}")
             levels.append(new)
-            frontier = new.where(F.col("node").isNotNull())
+            frontier, n_frontier = new.where(F.col("node").isNotNull()), stats["n"]
             visited.append(frontier.select(*by, "node"))
         result = reduce(DataFrame.unionByName, levels)
     finally:
