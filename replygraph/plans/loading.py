@@ -175,3 +175,5 @@ UNION ALL
  EXCEPT
  SELECT from_node, to_node, edge_type, ts FROM interactions)
 """
+
+STREAM_INGEST_INTERACTIONS_SQL = f"SELECT DISTINCT * FROM ({VALIDATED_INTERACTION_LOAD_SQL})"
