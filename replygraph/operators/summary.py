@@ -181,9 +181,14 @@ def _searched(adj: DataFrame, indexed: DataFrame) -> DataFrame:
     )
 
 
-def eccentricities(und: DataFrame, sources: DataFrame, batch_sources: int = DEFAULT_BATCH_SOURCES) -> DataFrame:
-    """``node, eccentricity`` for each source: the largest distance to a node it reaches."""
-    n_sources = sources.select("node").distinct().count()
+def eccentricities(und: DataFrame, sources: DataFrame, batch_sources: int = DEFAULT_BATCH_SOURCES,
+                   n_sources: int | None = None) -> DataFrame:
+    """``node, eccentricity`` for each source: the largest distance to a node it reaches.
+
+    ``n_sources``, the number of distinct sources, is counted when not given.
+    """
+    if n_sources is None:
+        n_sources = sources.select("node").distinct().count()
     adj = keep(adjacency(und))
     try:
         indexed = materialize(_index_sources(sources, n_sources))
@@ -282,12 +287,24 @@ def restrict(und: DataFrame, nodes: DataFrame, n_nodes: int) -> DataFrame:
     return und.join(ids, "u", "left_semi")
 
 
-def diameter(und: DataFrame) -> DataFrame:
+def diameter(und: DataFrame, all_sources_limit: int = DEFAULT_BATCH_SOURCES) -> DataFrame:
     """One row ``diameter int, connected boolean``; null and false unless the graph
-    has a node and is connected."""
+    has a node and is connected.
+
+    A graph of at most ``all_sources_limit`` nodes is searched from every node
+    at once (one bit-parallel batch, diameter + 1 rounds); larger graphs use
+    iFUB. Both are exact.
+    """
     spark = und.sparkSession
-    comps = materialize(connected_components(und))
-    stats = comps.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("component").alias("c")).first()
-    if stats.n == 0 or stats.c != 1:
+    comps, stats = materialize_observed(
+        connected_components(und),
+        n=F.count(F.lit(1)),
+        c=F.sum((F.col("component") == F.col("node")).cast("long")),
+    )
+    if not stats["n"] or stats["c"] != 1:
         return spark.createDataFrame([(None, False)], "diameter int, connected boolean")
-    return spark.createDataFrame([(diameter_of_connected(und), True)], "diameter int, connected boolean")
+    if stats["n"] <= all_sources_limit:
+        d = eccentricities(und, comps.select("node"), n_sources=stats["n"]).agg(F.max("eccentricity")).first()[0]
+    else:
+        d = diameter_of_connected(und)
+    return spark.createDataFrame([(int(d), True)], "diameter int, connected boolean")
