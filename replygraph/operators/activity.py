@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from replygraph.operators.edges import ANSWER, COMMENT_ON_QUESTION, complete_edges, drop_self_loops, layer
+from replygraph.operators.edges import ANSWER, COMMENT_ON_QUESTION, both_ends, complete_edges, drop_self_loops, layer
 
 
 def out_degree(edges: DataFrame, edge_type: str | None = None, name: str = "out_degree") -> DataFrame:
@@ -94,25 +94,18 @@ def unanswered_user_count(edges: DataFrame) -> DataFrame:
 def layer_degree_profile(edges: DataFrame) -> DataFrame:
     """Per non-null user: in- and out-degree per layer and overall.
 
-    Each row contributes once for its actor and once for its target; one
-    grouping by user then sums the six indicator columns.
+    One scan yields each row twice (actor and target); one grouping by user
+    sums the six indicator columns.
     """
     short = {"answer": "answer", "comment-on-question": "cq", "comment-on-answer": "ca"}
-    zero = F.lit(0).cast("long")
-
-    def side(node_col: str, direction: str) -> DataFrame:
-        cols = []
-        for d in ("out", "in"):
-            for label, s in short.items():
-                if d == direction:
-                    cols.append((F.col("edge_type") == label).cast("long").alias(f"{d}_{s}"))
-                else:
-                    cols.append(zero.alias(f"{d}_{s}"))
-        return edges.where(F.col(node_col).isNotNull()).select(F.col(node_col).alias("node"), *cols)
-
-    both = side("from_node", "out").unionByName(side("to_node", "in"))
-    names = [f"{d}_{s}" for d in ("out", "in") for s in short.values()]
-    summed = both.groupBy("node").agg(*[F.sum(n).alias(n) for n in names])
+    ends = both_ends(edges, "edge_type").where(F.col("node").isNotNull())
+    names, cols = [], []
+    for d, flag in (("out", 1), ("in", 0)):
+        for label, s in short.items():
+            names.append(f"{d}_{s}")
+            cols.append(F.sum(((F.col("acting") == flag) & (F.col("edge_type") == label)).cast("long"))
+                        .alias(f"{d}_{s}"))
+    summed = ends.groupBy("node").agg(*cols)
     return summed.withColumn("degree", reduce(lambda a, b: a + b, [F.col(n) for n in names]))
 
 

@@ -53,12 +53,19 @@ def row_count(df: DataFrame) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("n_rows"))
 
 
+def both_ends(edges: DataFrame, *keep_cols: str) -> DataFrame:
+    """Two rows per edge row from a single scan: ``node, acting`` (1 for ``from_node``,
+    0 for ``to_node``) plus ``keep_cols``."""
+    kept = [F.col(c).alias(c) for c in keep_cols]
+    return edges.select(F.inline(F.array(
+        F.struct(F.col("from_node").alias("node"), F.lit(1).alias("acting"), *kept),
+        F.struct(F.col("to_node").alias("node"), F.lit(0).alias("acting"), *kept),
+    )))
+
+
 def graph_nodes(edges: DataFrame) -> DataFrame:
     """Distinct non-null ids at either end of any row: ``node``."""
-    ends = edges.select(F.col("from_node").alias("node")).unionByName(
-        edges.select(F.col("to_node").alias("node"))
-    )
-    return ends.where(F.col("node").isNotNull()).distinct()
+    return both_ends(edges).where(F.col("node").isNotNull()).select("node").distinct()
 
 
 def complete_edges(edges: DataFrame) -> DataFrame:

@@ -26,12 +26,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from replygraph.operators.iteration import keep, materialize, sized_broadcast
+from replygraph.operators.iteration import keep, materialize, materialize_observed, sized_broadcast
+from replygraph.operators.skew import Salted, salt_edges
 
 DAMPING = 0.85
-# A source with more distinct targets than this is split over salt buckets.
-HOT_SOURCE_TARGETS = 50_000
-SALT_BUCKETS = 32
 
 
 def link_counts(edges: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
@@ -69,36 +67,11 @@ def _transitions(edges: DataFrame, by: tuple[str, ...]) -> DataFrame:
     )
 
 
-def _hot_sources(trans: DataFrame, by: tuple[str, ...]) -> DataFrame:
-    return (
-        trans.groupBy(*by, "from_node").agg(F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") > HOT_SOURCE_TARGETS)
-        .select(*by, "from_node", F.lit(True).alias("_hot"))
-    )
-
-
-def _salted(trans: DataFrame, by: tuple[str, ...]) -> tuple[DataFrame, DataFrame]:
-    """Transitions with a ``salt`` (0 for ordinary sources) and the hot-source table."""
-    hot = materialize(_hot_sources(trans, by))
-    n_hot = hot.count()
-    marked = trans.join(sized_broadcast(hot, n_hot), [*by, "from_node"], "left")
-    salt = F.when(F.col("_hot"), F.pmod(F.xxhash64("to_node"), F.lit(SALT_BUCKETS))).otherwise(F.lit(0))
-    return marked.select(*by, "from_node", "to_node", "w", salt.cast("int").alias("salt")), (hot, n_hot)
-
-
-def _spread(ranks: DataFrame, hot, by: tuple[str, ...]) -> DataFrame:
-    """Rank rows keyed for the salted join: hot sources once per bucket."""
-    table, n_hot = hot
-    if n_hot == 0:
-        return ranks.withColumn("salt", F.lit(0))
-    marked = ranks.join(sized_broadcast(table.withColumnRenamed("from_node", "node"), n_hot), [*by, "node"], "left")
-    buckets = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(SALT_BUCKETS - 1))).otherwise(F.array(F.lit(0)))
-    return marked.select(*by, "node", "rank", F.explode(buckets).alias("salt"))
-
-
-def _contributions(trans: DataFrame, ranks: DataFrame, hot, by: tuple[str, ...], damping: float) -> DataFrame:
-    spread = _spread(ranks, hot, by).withColumnRenamed("node", "from_node")
-    joined = trans.join(spread, [*by, "from_node", "salt"], "inner")
+def _contributions(salted: Salted, ranks: DataFrame, by: tuple[str, ...], damping: float) -> DataFrame:
+    """Incoming rank per target: the rank vector joined to the salted transitions on
+    ``(source, salt)``; only the rank side moves, the transitions stay in place."""
+    spread = salted.spread(ranks.withColumnRenamed("node", "from_node"), "from_node")
+    joined = salted.edges.join(spread, [*by, "from_node", "salt"], "inner")
     return joined.groupBy(*by, F.col("to_node").alias("node")).agg(
         F.sum(F.col("rank") * F.col("w") * F.lit(damping)).alias("incoming")
     )
@@ -112,14 +85,13 @@ def pagerank(edges: DataFrame, num_iter: int = 5, damping: float = DAMPING, keep
         edges = edges.where(F.col("from_node").isNotNull() & F.col("to_node").isNotNull())
     trans = keep(_transitions(edges, by))
     try:
-        salted, hot = _salted(trans, by)
-        salted = keep(salted)
+        salted = salt_edges(trans, by=by)
         ranks = materialize(_start(edges, by, keep_all_nodes))
         nodes = None
         if keep_all_nodes:
             nodes = keep(ranks.select(*by, "node"))
         for _ in range(num_iter):
-            incoming = _contributions(salted, ranks, hot, by, damping)
+            incoming = _contributions(salted, ranks, by, damping)
             if keep_all_nodes:
                 nxt = nodes.join(incoming, [*by, "node"], "left").select(
                     *by, "node", (F.lit(1.0 - damping) + F.coalesce("incoming", F.lit(0.0))).alias("rank"))
@@ -163,20 +135,22 @@ def pagerank_converged(edges: DataFrame, rel_tol: float = 1e-7, damping: float =
     edges = edges.where(F.col("from_node").isNotNull() & F.col("to_node").isNotNull())
     trans = keep(_transitions(edges, ()))
     try:
-        salted, hot = _salted(trans, ())
-        salted = keep(salted)
+        salted = salt_edges(trans)
         everyone = edges.select(F.col("from_node").alias("node")).unionByName(
             edges.select(F.col("to_node").alias("node"))).distinct()
         nodes = keep(everyone)
         ranks = materialize(nodes.select("node", F.lit(1.0).alias("rank")))
         prev_change = None
         for _ in range(max_iter):
-            incoming = _contributions(salted, ranks, hot, (), damping)
-            nxt = materialize(nodes.join(incoming, "node", "left").select(
-                "node", (F.lit(1.0 - damping) + F.coalesce("incoming", F.lit(0.0))).alias("rank")))
-            change = nxt.join(ranks.withColumnRenamed("rank", "_old"), "node").agg(
-                F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank"))).first()[0] or 0.0
-            ranks = nxt
+            incoming = _contributions(salted, ranks, (), damping)
+            new_rank = F.lit(1.0 - damping) + F.coalesce("incoming", F.lit(0.0))
+            nxt, stats = materialize_observed(
+                nodes.join(incoming, "node", "left").join(ranks.withColumnRenamed("rank", "_old"), "node", "left")
+                .select("node", new_rank.alias("rank"), "_old"),
+                change=F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank")),
+            )
+            change = stats["change"] or 0.0
+            ranks = nxt.select("node", "rank")
             if change == 0.0:
                 break
             if prev_change:

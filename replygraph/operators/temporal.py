@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from replygraph.functions.calendar import utc_day, utc_month
+from replygraph.operators.edges import both_ends
 
 
 def _layer_bit():
@@ -22,46 +23,28 @@ def _layer_bit():
             .when(label == "comment-on-answer", 4).otherwise(8))
 
 
-def _one():
-    return F.lit(1).cast("long")
-
-
-def _zero():
-    return F.lit(0).cast("long")
-
-
 def monthly_layer_activity(edges: DataFrame) -> DataFrame:
     """Per UTC month and layer: rows, distinct actors and distinct targets."""
-    keyed = edges.select(utc_month("ts").alias("month"), "edge_type", "from_node", "to_node")
-    roles = keyed.select("month", "edge_type", F.col("from_node").alias("node"), _one().alias("acts"),
-                         _one().alias("rows"), _zero().alias("gets")).unionByName(
-        keyed.select("month", "edge_type", F.col("to_node").alias("node"), _zero().alias("acts"),
-                     _zero().alias("rows"), _one().alias("gets")))
-    per_user = roles.groupBy("month", "edge_type", "node").agg(
-        F.max("acts").alias("acts"), F.max("gets").alias("gets"), F.sum("rows").alias("rows"))
+    ends = both_ends(edges.withColumn("month", utc_month("ts")), "month", "edge_type")
+    per_user = ends.groupBy("month", "edge_type", "node").agg(
+        F.max("acting").alias("acts"), (1 - F.min("acting")).alias("gets"), F.sum("acting").alias("rows"))
     real = F.col("node").isNotNull().cast("long")
     return per_user.groupBy("month", "edge_type").agg(
-        F.sum("rows").alias("n_rows"),
-        F.sum(F.col("acts") * real).alias("n_actors"),
-        F.sum(F.col("gets") * real).alias("n_targets"),
+        F.sum("rows").cast("long").alias("n_rows"),
+        F.sum(F.col("acts") * real).cast("long").alias("n_actors"),
+        F.sum(F.col("gets") * real).cast("long").alias("n_targets"),
     )
 
 
 def daily_active_users(edges: DataFrame) -> DataFrame:
     """Per UTC day: distinct acting, receiving and active (either end) users."""
-    keyed = edges.select(utc_day("ts").alias("day"), "from_node", "to_node")
-    roles = keyed.select("day", F.col("from_node").alias("node"), _one().alias("acts"), _zero().alias("gets")) \
-        .unionByName(keyed.select("day", F.col("to_node").alias("node"), _zero().alias("acts"), _one().alias("gets")))
-    per_user = roles.where(F.col("node").isNotNull()).groupBy("day", "node").agg(
-        F.max("acts").alias("acts"), F.max("gets").alias("gets"))
-    days = keyed.select("day").distinct()
-    counts = per_user.groupBy("day").agg(
-        F.sum("acts").alias("n_acting"), F.sum("gets").alias("n_receiving"), F.count(F.lit(1)).alias("n_active"))
-    return days.join(counts, "day", "left").select(
-        "day",
-        F.coalesce("n_acting", _zero()).alias("n_acting"),
-        F.coalesce("n_receiving", _zero()).alias("n_receiving"),
-        F.coalesce("n_active", _zero()).alias("n_active"),
+    ends = both_ends(edges.withColumn("day", utc_day("ts")), "day")
+    per_user = ends.groupBy("day", "node").agg(F.max("acting").alias("acts"), (1 - F.min("acting")).alias("gets"))
+    real = F.col("node").isNotNull().cast("long")
+    return per_user.groupBy("day").agg(
+        F.sum(F.col("acts") * real).cast("long").alias("n_acting"),
+        F.sum(F.col("gets") * real).cast("long").alias("n_receiving"),
+        F.sum(real).cast("long").alias("n_active"),
     )
 
 
@@ -77,11 +60,10 @@ def pair_history(edges: DataFrame) -> DataFrame:
 
 def user_activity_span(edges: DataFrame) -> DataFrame:
     """Per non-null user: first and last ts at either end, acting and receiving rows."""
-    ends = edges.select(F.col("from_node").alias("node"), "ts", _one().alias("acts"), _zero().alias("gets")) \
-        .unionByName(edges.select(F.col("to_node").alias("node"), "ts", _zero().alias("acts"), _one().alias("gets")))
-    return ends.where(F.col("node").isNotNull()).groupBy("node").agg(
+    ends = both_ends(edges, "ts").where(F.col("node").isNotNull())
+    return ends.groupBy("node").agg(
         F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
-        F.sum("acts").alias("n_acting"), F.sum("gets").alias("n_receiving"))
+        F.sum("acting").cast("long").alias("n_acting"), F.sum(1 - F.col("acting")).cast("long").alias("n_receiving"))
 
 
 def duplicate_rows(edges: DataFrame) -> DataFrame:

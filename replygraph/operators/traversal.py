@@ -8,10 +8,11 @@ search share one visited set. A null target is reported at every depth it is
 reached from and never expanded. Optional ``by`` columns run independent
 searches side by side (for example one per seed set) in the same jobs.
 
-Plan: the edge rows are collapsed once to ``(from_node, to_node, mult)`` and
-persisted. Each level joins the frontier to them; the frontier is broadcast
-when its counted size allows, so the large edge table is streamed in place
-and a hot actor's edges never gather in one shuffle partition. The step is
+Plan: the edge rows are collapsed once to ``(from_node, to_node, mult)``,
+salted for hot actors and persisted. Each level joins the frontier to them;
+the frontier is broadcast when its counted size allows, so the large edge
+table is streamed in place; beyond that limit the join is on
+``(node, salt)``, so a hot actor's edges are spread over many tasks. The step is
 aggregated by target (partial aggregation), anti-joined with the visited set
 and checkpointed. Counts use ``try_sum``/``try_multiply``; an overflow of the
 64-bit range fails the search instead of wrapping.
@@ -24,7 +25,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from replygraph.operators.iteration import keep, materialize_observed, sized_broadcast
+from replygraph.operators.iteration import materialize_observed, sized_broadcast
+from replygraph.operators.skew import Salted, salt_edges
+from replygraph.runtime import broadcast_row_limit
 
 
 def seed_nodes(origins: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
@@ -46,20 +49,36 @@ def weighted_edges(edges: DataFrame) -> DataFrame:
     )
 
 
-def expand(frontier: DataFrame, weighted: DataFrame, n_frontier: int, by: tuple[str, ...] = (),
+def expand(frontier: DataFrame, weighted: Salted, n_frontier: int, by: tuple[str, ...] = (),
            count_paths: bool = True) -> DataFrame:
-    """Follow every out-edge of a frontier: ``[by...,] node, paths`` per reached target."""
-    front = sized_broadcast(frontier, n_frontier)
-    joined = front.join(weighted, front.node == weighted.from_node, "inner")
+    """Follow every out-edge of a frontier: ``[by...,] node, paths`` per reached target.
+
+    A frontier within the broadcast limit is broadcast and the edges are
+    streamed where they are. A larger frontier is joined on ``(node, salt)``
+    to the salted edges, its rows for hot actors replicated per salt, so no
+    single task receives a hot actor's whole edge list.
+    """
+    edges = weighted.edges
+    if n_frontier <= broadcast_row_limit(frontier.sparkSession):
+        front = F.broadcast(frontier)
+        joined = front.join(edges, front.node == edges.from_node, "inner")
+    else:
+        front = weighted.spread(frontier.withColumnRenamed("node", "from_node"), "from_node")
+        joined = front.join(edges, ["from_node", "salt"], "inner")
     if not count_paths:
         return joined.select(*by, F.col("to_node").alias("node")).distinct()
     step = F.try_multiply(F.col("paths"), F.col("mult"))
     return joined.groupBy(*by, F.col("to_node").alias("node")).agg(F.try_sum(step).alias("paths"))
 
 
-def unvisited(steps: DataFrame, visited: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
-    """Steps whose target was not reached before; a null target is always kept."""
+def unvisited(steps: DataFrame, visited: DataFrame, by: tuple[str, ...] = (), n_visited: int | None = None) -> DataFrame:
+    """Steps whose target was not reached before; a null target is always kept.
+
+    The visited side is broadcast when its counted size ``n_visited`` allows.
+    """
     v = visited.select(*[F.col(c).alias(f"_v_{c}") for c in (*by, "node")])
+    if n_visited is not None:
+        v = sized_broadcast(v, n_visited)
     cond = reduce(lambda a, b: a & b, [steps[c] == v[f"_v_{c}"] for c in (*by, "node")])
     return steps.join(v, cond, "left_anti")
 
@@ -73,8 +92,8 @@ def bfs(edges: DataFrame, origins: DataFrame, max_depth: int, by: tuple[str, ...
     With ``count_paths=False`` only reachability is tracked (``paths`` is 1).
     """
     by = tuple(by)
-    weighted = keep(weighted_edges(edges) if count_paths else
-                    edges.where(F.col("from_node").isNotNull()).select("from_node", "to_node").distinct())
+    weighted = salt_edges(weighted_edges(edges) if count_paths else
+                          edges.where(F.col("from_node").isNotNull()).select("from_node", "to_node").distinct())
     expandable = F.count("node")
     overflowed = F.sum(F.col("paths").isNull().cast("long"))
     try:
@@ -85,6 +104,7 @@ def bfs(edges: DataFrame, origins: DataFrame, max_depth: int, by: tuple[str, ...
         levels = [level]
         visited = [level.select(*by, "node")]
         frontier, n_frontier = level, seen_now["n"]
+        n_visited = n_frontier
         for depth in range(1, max_depth + 1):
             if n_frontier == 0:
                 break
@@ -93,7 +113,7 @@ def bfs(edges: DataFrame, origins: DataFrame, max_depth: int, by: tuple[str, ...
                 step = step.withColumn("paths", F.lit(1).cast("bigint"))
             seen = reduce(DataFrame.unionByName, visited)
             new, stats = materialize_observed(
-                unvisited(step, seen, by).select(*by, "node", F.lit(depth).alias("depth"), "paths"),
+                unvisited(step, seen, by, n_visited).select(*by, "node", F.lit(depth).alias("depth"), "paths"),
                 n=expandable, overflow=overflowed,
             )
             if stats["overflow"]:
@@ -101,6 +121,7 @@ def bfs(edges: DataFrame, origins: DataFrame, max_depth: int, by: tuple[str, ...
             levels.append(new)
             frontier, n_frontier = new.where(F.col("node").isNotNull()), stats["n"]
             visited.append(frontier.select(*by, "node"))
+            n_visited += n_frontier
         result = reduce(DataFrame.unionByName, levels)
     finally:
         weighted.unpersist()
