@@ -1,8 +1,9 @@
 """Shared handling of loop state for iterative operators (searches, ranks, labels).
 
-Loop state is materialised with a reliable ``checkpoint()`` each round, which
-cuts the lineage so plans stay the same size at any depth and a lost executor
-only recomputes the current round. Loop-invariant inputs (edge tables) are
+Loop state is written each round as a table in the shared checkpoint folder
+(``spark.checkpoint.dir``) and read back, which cuts the lineage so plans stay
+the same size at any depth and a lost executor only recomputes the current
+round. Loop-invariant inputs (edge tables) are
 persisted once and released by the operator that persisted them.
 """
 
@@ -17,24 +18,37 @@ from pyspark.sql import functions as F
 from replygraph.runtime import broadcast_row_limit, checkpoint_dir
 
 
+def _state_path(df: DataFrame) -> str:
+    return f"{checkpoint_dir(df.sparkSession).rstrip('/')}/state/{uuid.uuid4().hex}"
+
+
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the checkpoint folder and return the checkpointed table."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write ``df`` as a table in the checkpoint folder and return the table read back.
+
+    A written table has no lineage at all, whereas a checkpointed DataFrame
+    keeps its origin plan; loops that refer to the previous round twice would
+    otherwise retain a plan that doubles every round.
+    """
+    return materialize_observed(df)[0]
 
 
 def materialize_observed(df: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
-    """Checkpoint ``df`` and compute aggregate ``metrics`` over it in the same job.
+    """Materialise ``df`` (see :func:`materialize`) and compute aggregate ``metrics``
+    over it in the same job.
 
     Loop control (frontier sizes, overflow flags, largest change) is read from
-    the observation, so a round costs one job instead of a checkpoint plus
+    the observation, so a round costs one job instead of a write plus
     separate counting jobs.
     """
-    checkpoint_dir(df.sparkSession)
-    observation = Observation(f"round-{uuid.uuid4().hex}")
-    observed = df.observe(observation, *[m.alias(name) for name, m in metrics.items()])
-    table = observed.checkpoint(eager=True)
-    return table, observation.get
+    path = _state_path(df)
+    if metrics:
+        observation = Observation(f"round-{uuid.uuid4().hex}")
+        df.observe(observation, *[m.alias(name) for name, m in metrics.items()]).write.parquet(path)
+        values = observation.get
+    else:
+        df.write.parquet(path)
+        values = {}
+    return df.sparkSession.read.schema(df.schema).parquet(path), values
 
 
 def keep(df: DataFrame) -> DataFrame:
