@@ -18,10 +18,26 @@ from pyspark.sql import functions as F
 from replygraph.runtime import broadcast_row_limit, checkpoint_dir
 
 
+# State folders written by this process, the only ones ``discard`` may delete.
+_written: dict[int, str] = {}
+
+
 def _state_path(df: DataFrame) -> str:
     return f"{checkpoint_dir(df.sparkSession).rstrip('/')}/state/{uuid.uuid4().hex}"
 
 
+def discard(table: DataFrame) -> None:
+    """Delete the folder of a state table written by :func:`materialize` in this run,
+    once a later round has superseded it. Other tables are left alone."""
+    path = _written.pop(id(table), None)
+    if path is None:
+        return
+    spark = table.sparkSession
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` as a table in the checkpoint folder and return the table read back.
 
@@ -48,7 +64,9 @@ def materialize_observed(df: DataFrame, **metrics: Column) -> tuple[DataFrame, d
     else:
         df.write.parquet(path)
         values = {}
-    return df.sparkSession.read.schema(df.schema).parquet(path), values
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _written[id(table)] = path
+    return table, values
 
 
 def keep(df: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from replygraph.operators.iteration import keep, materialize, materialize_observed, sized_broadcast
+from replygraph.operators.iteration import discard, keep, materialize, materialize_observed, sized_broadcast
 from replygraph.operators.skew import Salted, salt_edges
 
 DAMPING = 0.85
@@ -86,7 +86,7 @@ def pagerank(edges: DataFrame, num_iter: int = 5, damping: float = DAMPING, keep
     trans = keep(_transitions(edges, by))
     try:
         salted = salt_edges(trans, by=by)
-        ranks = materialize(_start(edges, by, keep_all_nodes))
+        ranks = start = materialize(_start(edges, by, keep_all_nodes))
         nodes = None
         if keep_all_nodes:
             nodes = keep(ranks.select(*by, "node"))
@@ -97,7 +97,9 @@ def pagerank(edges: DataFrame, num_iter: int = 5, damping: float = DAMPING, keep
                     *by, "node", (F.lit(1.0 - damping) + F.coalesce("incoming", F.lit(0.0))).alias("rank"))
             else:
                 nxt = incoming.select(*by, "node", (F.lit(1.0 - damping) + F.col("incoming")).alias("rank"))
-            ranks = materialize(nxt)
+            previous, ranks = ranks, materialize(nxt)
+            if previous is not start:
+                discard(previous)
         if nodes is not None:
             nodes.unpersist()
         salted.unpersist()
@@ -140,6 +142,7 @@ def pagerank_converged(edges: DataFrame, rel_tol: float = 1e-7, damping: float =
             edges.select(F.col("to_node").alias("node"))).distinct()
         nodes = keep(everyone)
         ranks = materialize(nodes.select("node", F.lit(1.0).alias("rank")))
+        ranks_table = ranks
         prev_change = None
         for _ in range(max_iter):
             incoming = _contributions(salted, ranks, (), damping)
@@ -150,7 +153,8 @@ def pagerank_converged(edges: DataFrame, rel_tol: float = 1e-7, damping: float =
                 change=F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank")),
             )
             change = stats["change"] or 0.0
-            ranks = nxt.select("node", "rank")
+            discard(ranks_table)
+            ranks_table, ranks = nxt, nxt.select("node", "rank")
             if change == 0.0:
                 break
             if prev_change:

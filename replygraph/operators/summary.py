@@ -23,7 +23,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from replygraph.operators.iteration import keep, materialize, materialize_observed, sized_broadcast
+from replygraph.operators.iteration import discard, keep, materialize, materialize_observed, sized_broadcast
 from replygraph.operators.traversal import bfs
 
 _BITS = 64
@@ -80,6 +80,7 @@ def connected_components(und: DataFrame, nodes: DataFrame | None = None) -> Data
         labels, stats = materialize_observed(
             nodes.select("node", F.col("node").alias("component")).distinct(), n=F.count(F.lit(1)))
         changed, n_changed = labels, stats["n"]
+        labels_table = labels
         while n_changed:
             sent = sized_broadcast(changed, n_changed)
             offers = (
@@ -97,6 +98,8 @@ def connected_components(und: DataFrame, nodes: DataFrame | None = None) -> Data
                 n=F.sum(F.col("_changed").cast("long")),
             )
             n_changed = stats["n"] or 0
+            discard(labels_table)
+            labels_table = merged
             changed = merged.where(F.col("_changed")).select("node", "component")
             labels = merged.select("node", "component")
     finally:
