@@ -1,6 +1,6 @@
 """PageRank over an interaction edge table, in three modes.
 
-``reference`` (the default) is the unnormalised recurrence
+The default mode is the unnormalised recurrence
 
     r0(u)     = 1 / N                       for each non-null source u (N counts
                                             distinct sources, a null source included)

@@ -71,7 +71,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 
 def load_interaction_graph(tagged_lines: DataFrame) -> DataFrame:
-    """The reference load: every line becomes an edge row, malformed tokens as nulls."""
+    """The full load: every line becomes an edge row, malformed tokens as nulls."""
     return parse_lines(tagged_lines)
 
 
