@@ -110,3 +110,28 @@ PAGERANK_STEP_SQL = f"SELECT node, rank FROM {_rounds(1)}"
 PAGERANK_SQL = f"SELECT node, rank FROM {_rounds(ROUNDS)}"
 
 PAGERANK_BY_NODE_SQL = PAGERANK_SQL
+
+_COMPLETE = "(SELECT from_node, to_node FROM interactions WHERE from_node IS NOT NULL AND to_node IS NOT NULL)"
+_NODES = f"(SELECT from_node AS node FROM {_COMPLETE} UNION SELECT to_node FROM {_COMPLETE})"
+_KEEP_R0 = f"""(SELECT n.node, CASE WHEN n.node IN (SELECT from_node FROM {_COMPLETE})
+       THEN 1.0::DOUBLE / (SELECT count(DISTINCT from_node) FROM {_COMPLETE}) ELSE 0.0::DOUBLE END AS rank
+     FROM {_NODES} n)"""
+
+
+def _keep_round(prev: str) -> str:
+    return f"""(SELECT n.node, 0.15::DOUBLE + coalesce(c.incoming, 0.0::DOUBLE) AS rank FROM {_NODES} n
+     LEFT JOIN (SELECT e.to_node AS node, sum(0.85::DOUBLE * r.rank / l.n) AS incoming
+                FROM {_COMPLETE} e JOIN {prev} r ON e.from_node = r.node
+                JOIN (SELECT from_node, count(*) AS n FROM {_COMPLETE} GROUP BY from_node) l
+                  ON l.from_node = e.from_node
+                GROUP BY e.to_node) c ON c.node = n.node)"""
+
+
+def _keep_rounds(n: int) -> str:
+    expr = _KEEP_R0
+    for _ in range(n):
+        expr = _keep_round(expr)
+    return expr
+
+
+PAGERANK_KEEP_ALL_NODES_SQL = f"SELECT node, rank FROM {_keep_rounds(ROUNDS)}"

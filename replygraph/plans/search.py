@@ -151,3 +151,20 @@ lv AS (SELECT set_id, 0 AS depth, node, paths FROM d0 UNION ALL SELECT set_id, 1
 SELECT set_id, CAST(depth AS INTEGER) AS depth, count(*) AS n_nodes, CAST(sum(paths) AS BIGINT) AS n_paths
 FROM lv GROUP BY set_id, depth
 """
+
+
+def _unrolled_bfs_sql(edges: str, depth: int) -> str:
+    """DuckDB statement of a search from seed set 1 over ``edges``, ``depth`` levels unrolled."""
+    ctes = ["d0 AS (SELECT node, count(*) AS paths FROM seed_sets WHERE set_id = 1 GROUP BY node)"]
+    for d in range(1, depth + 1):
+        seen = " AND ".join(f"NOT EXISTS (SELECT 1 FROM d{k} WHERE d{k}.node = s{d}.node)" for k in range(d))
+        ctes.append(f"s{d} AS (SELECT e.to_node AS node, sum(p.paths) AS paths FROM d{d - 1} p "
+                    f"JOIN {edges} e ON e.from_node = p.node GROUP BY e.to_node)")
+        ctes.append(f"d{d} AS (SELECT * FROM s{d} WHERE node IS NULL OR ({seen}))")
+    levels = " UNION ALL ".join(
+        f"SELECT node, CAST({d} AS INTEGER) AS depth, CAST(paths AS BIGINT) AS paths FROM d{d}"
+        for d in range(depth + 1))
+    return f"WITH {', '.join(ctes)} {levels}"
+
+
+BFS_ALL_LAYERS_DEEP_SQL = _unrolled_bfs_sql("(SELECT from_node, to_node FROM interactions)", 6)
