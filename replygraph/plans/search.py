@@ -168,3 +168,19 @@ def _unrolled_bfs_sql(edges: str, depth: int) -> str:
 
 
 BFS_ALL_LAYERS_DEEP_SQL = _unrolled_bfs_sql("(SELECT from_node, to_node FROM interactions)", 6)
+
+RECOMMEND_PER_SEED_SET_SQL = f"""
+WITH d0 AS (SELECT set_id, node, count(*) AS paths FROM seed_sets GROUP BY set_id, node),
+s1 AS (SELECT d0.set_id, e.to_node AS node, sum(d0.paths) AS paths
+       FROM d0 JOIN {_CQ} e ON e.from_node = d0.node GROUP BY ALL),
+d1 AS (SELECT * FROM s1 WHERE node IS NOT NULL AND NOT EXISTS
+       (SELECT 1 FROM d0 WHERE d0.set_id = s1.set_id AND d0.node = s1.node)),
+s2 AS (SELECT d1.set_id, e.to_node AS node, sum(d1.paths) AS paths
+       FROM d1 JOIN {_CQ} e ON e.from_node = d1.node GROUP BY ALL),
+c AS (SELECT set_id, node FROM s2 WHERE node IS NOT NULL AND paths >= 2
+       AND NOT EXISTS (SELECT 1 FROM d0 WHERE d0.set_id = s2.set_id AND d0.node = s2.node)
+       AND NOT EXISTS (SELECT 1 FROM d1 WHERE d1.set_id = s2.set_id AND d1.node = s2.node))
+SELECT a.set_id, a.node AS from_node, b.node AS to_node
+FROM c a JOIN c b ON a.set_id = b.set_id AND a.node <> b.node
+WHERE NOT EXISTS (SELECT 1 FROM {_CQ} e WHERE e.from_node = a.node AND e.to_node = b.node)
+"""
