@@ -4,8 +4,8 @@ Undirected simple graphs are edge tables ``u, v`` with ``u < v``, one row per
 edge. Everything here is a distributed table computation; no graph is ever
 collected to one machine.
 
-* Components use min-label propagation that only sends labels from nodes
-  whose label changed in the previous round; each round is checkpointed.
+* Components contract the edge table round by round until each node points at
+  the smallest id of its component; each round is written as a table.
 * Eccentricities use a bit-parallel multi-source search: 64 sources share one
   ``long`` mask per node and block, and masks are merged with ``bit_or``
   (Then et al., "The More the Merrier", PVLDB 2014). A source's eccentricity
@@ -72,39 +72,34 @@ def connected_components(und: DataFrame, nodes: DataFrame | None = None) -> Data
 
     ``nodes`` may add isolated nodes (their own component); by default the
     nodes are the edges' endpoints.
+
+    Each round replaces the edges by ones that point to smaller ids (large-star and
+    small-star, Kiveris et al., SoCC 2014) until every node points straight at the
+    smallest id it can reach. The number of rounds grows with the logarithm of the
+    number of nodes, not with the graph's diameter.
     """
+    fingerprint = {"n": F.count(F.lit(1)), "mix": F.bit_xor(F.xxhash64("node", "to"))}
+    links, state = materialize_observed(
+        und.select(F.greatest("u", "v").alias("node"), F.least("u", "v").alias("to"))
+        .where("node != to").distinct(), **fingerprint)
+    while state["n"]:
+        both = links.union(links.select("to", "node"))
+        lowest = both.groupBy("node").agg(F.least(F.min("to"), F.col("node")).alias("low"))
+        lifted = both.where("to > node").join(lowest, "node").select(
+            F.col("to").alias("node"), F.col("low").alias("to")).distinct()
+        lowest = lifted.groupBy("node").agg(F.min("to").alias("low"))
+        moved = lifted.join(lowest, "node").where("to != low").select(F.col("to").alias("node"), F.col("low").alias("to"))
+        merged, now = materialize_observed(
+            moved.union(lowest.select("node", F.col("low").alias("to"))).distinct(), **fingerprint)
+        discard(links)
+        links, done, state = merged, now == state, now
+        if done:
+            break
+    pointed = links.select("node", F.col("to").alias("component"))
     if nodes is None:
-        nodes = undirected_nodes(und)
-    adj = keep(adjacency(und))
-    try:
-        labels, stats = materialize_observed(
-            nodes.select("node", F.col("node").alias("component")).distinct(), n=F.count(F.lit(1)))
-        changed, n_changed = labels, stats["n"]
-        labels_table = labels
-        while n_changed:
-            sent = sized_broadcast(changed, n_changed)
-            offers = (
-                adj.join(sent, adj.src == sent.node, "inner")
-                .groupBy(F.col("dst").alias("node"))
-                .agg(F.min("component").alias("offer"))
-            )
-            # One table per round: every label, improved where an offer is smaller.
-            merged, stats = materialize_observed(
-                labels.join(offers, "node", "left").select(
-                    "node",
-                    F.least("component", F.coalesce("offer", "component")).alias("component"),
-                    (F.col("offer") < F.col("component")).alias("_changed"),
-                ),
-                n=F.sum(F.col("_changed").cast("long")),
-            )
-            n_changed = stats["n"] or 0
-            discard(labels_table)
-            labels_table = merged
-            changed = merged.where(F.col("_changed")).select("node", "component")
-            labels = merged.select("node", "component")
-    finally:
-        adj.unpersist()
-    return labels
+        return pointed.union(pointed.select("component", "component")).distinct()
+    return nodes.select("node").distinct().join(pointed, "node", "left").select(
+        "node", F.coalesce("component", "node").alias("component"))
 
 
 def component_sizes(components: DataFrame) -> DataFrame:
