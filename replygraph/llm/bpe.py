@@ -30,8 +30,8 @@ from replygraph.sources.tables import read_table
 # The split pattern that byte-level BPE vocabularies of this format are made for.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 _SPACES_MEET = regex.compile(r" \s|\s |^ | $")
-# Words remembered by a task process; when full, the memory starts anew.
-REMEMBERED_WORDS = 600_000
+# Words in a task process's memory; when it is full, a new one takes over what is still used.
+REMEMBERED_WORDS = 400_000
 _GROUP_CHARS = 1_000_000
 _NEVER = 2**31
 _LONG_WORD = 60
@@ -57,10 +57,8 @@ class Vocabulary:
         self.pieces |= {i: content.encode() for content, i in special.items()}
         self.special = {content: np.array([i], "<u4").tobytes() for content, i in special.items()}
         self.special_pattern = regex.compile("(" + "|".join(map(regex.escape, sorted(special, key=len, reverse=True))) + ")") if special else None
-        # The longest piece for each beginning of three bytes.
-        self.reach: dict[bytes, int] = {}
-        for piece in sorted(self.ids, key=len):
-            self.reach[piece[:3]] = max(2, len(piece))
+        # Every beginning of a piece, with the piece's id or -1 where a piece only begins so.
+        self.beginnings = {piece[:k]: -1 for piece in self.ids for k in range(1, len(piece))} | self.ids
         merges = [tuple(m.split(" ")) if isinstance(m, str) else m for m in spec["model"]["merges"]]
         self.size = max(self.pieces) + 1
         by_id = [self.pieces.get(i, b"") for i in range(self.size)]
@@ -69,19 +67,21 @@ class Vocabulary:
         self._piece_start = np.cumsum(self._piece_size) - self._piece_size
         # For each token: the rank of the merge that makes it (-1: a single byte) and its two parts.
         self.made, self.left, self.right = (np.full(self.size, -1, np.int64) for _ in range(3))
-        self.merge = {}
-        for rank, (a, b) in enumerate(merges):
-            whole = ids[a + b]
-            self.merge[ids[a], ids[b]] = rank, whole
+        # Ranks of the pairs that merge, and the token that each rank makes.
+        self.rank: dict[int, int] = {}
+        self.whole = [ids[a + b] for a, b in merges]
+        for rank, ((a, b), whole) in enumerate(zip(merges, self.whole)):
+            self.rank[ids[a] * self.size + ids[b]] = rank
             self.made[whole], self.left[whole], self.right[whole] = rank, ids[a], ids[b]
-        pairs = np.array([a * self.size + b for a, b in self.merge], np.int64)
+        pairs = np.array(list(self.rank), np.int64)
         order = np.argsort(pairs)
-        self._pairs, self._ranks = pairs[order], np.array([r for r, _ in self.merge.values()], np.int64)[order]
+        self._pairs, self._ranks = pairs[order], np.array(list(self.rank.values()), np.int64)[order]
         whole = np.flatnonzero(self.made >= 0)
         broken = self._crossed(self.left[whole], self.right[whole], inside=True)
         self.unsafe = np.zeros(self.size, bool)
         self.unsafe[whole[broken]] = True
         self.known: dict[str, bytes] = dict(self.special)
+        self.before: dict[str, bytes] = {}
 
     def _crossed(self, a: np.ndarray, b: np.ndarray, inside: bool = False) -> np.ndarray:
         """Whether exact merging of ``a``'s and ``b``'s bytes joins something across their border.
@@ -114,17 +114,17 @@ class Vocabulary:
         """Exact merging: always the lowest-ranked pair, the leftmost of equals."""
         if len(word) > _LONG_WORD:
             return self._merged_by_queue(word)
-        merge, none = self.merge.get, (_NEVER, -1)
+        rank, size, whole = self.rank.get, self.size, self.whole
         tokens = [self.ids[word[k:k + 1]] for k in range(len(word))]
-        pairs = [merge(pair, none) for pair in zip(tokens, tokens[1:])]
-        while pairs and (best := min(pairs))[1] >= 0:
+        pairs = [rank(a * size + b, _NEVER) for a, b in zip(tokens, tokens[1:])]
+        while pairs and (best := min(pairs)) < _NEVER:
             k = pairs.index(best)
-            tokens[k:k + 2] = [best[1]]
-            del pairs[k]
+            tokens[k] = merged = whole[best]
+            del tokens[k + 1], pairs[k]
             if k:
-                pairs[k - 1] = merge((tokens[k - 1], tokens[k]), none)
+                pairs[k - 1] = rank(tokens[k - 1] * size + merged, _NEVER)
             if k < len(pairs):
-                pairs[k] = merge((tokens[k], tokens[k + 1]), none)
+                pairs[k] = rank(merged * size + tokens[k + 1], _NEVER)
         return tokens
 
     def _merged_by_queue(self, word: bytes) -> list[int]:
@@ -134,17 +134,19 @@ class Vocabulary:
         queue = []
 
         def offer(k):
-            if k >= 0 and after[k] < len(word) and (found := self.merge.get((tokens[k], tokens[after[k]]))):
-                heapq.heappush(queue, (found[0], k, tokens[k], tokens[after[k]]))
+            if k >= 0 and after[k] < len(word):
+                rank = self.rank.get(tokens[k] * self.size + tokens[after[k]], _NEVER)
+                if rank < _NEVER:
+                    heapq.heappush(queue, (rank, k, tokens[k], tokens[after[k]]))
 
         for k in range(len(word)):
             offer(k)
         while queue:
-            _, k, a, b = heapq.heappop(queue)
+            rank, k, a, b = heapq.heappop(queue)
             other = after[k]
             if tokens[k] != a or other >= len(word) or tokens[other] != b:
                 continue
-            tokens[k], tokens[other], after[k] = self.merge[a, b][1], -1, after[other]
+            tokens[k], tokens[other], after[k] = self.whole[rank], -1, after[other]
             if after[k] < len(word):
                 before[after[k]] = k
             offer(before[k])
@@ -155,15 +157,19 @@ class Vocabulary:
         if not words:
             return
         tokens, ends = [], []
-        raw = [w.encode() for w in words]
+        raw, begins = [w.encode() for w in words], self.beginnings.get
         for word in raw:
             start = 0
             while start < len(word):
-                end = start + self.reach.get(word[start:start + 3], 2)
-                while (token := self.ids.get(word[start:end])) is None:
-                    end -= 1
+                end = start + 1
+                while (longer := begins(word[start:end])) is not None:
+                    if longer >= 0:
+                        token, stop = longer, end
+                    if end == len(word):
+                        break
+                    end += 1
                 tokens.append(token)
-                start = end
+                start = stop
             ends.append(len(tokens))
         tokens, ends = np.array(tokens, np.int64), np.array(ends)
         wrong = self.unsafe[tokens]
@@ -181,8 +187,11 @@ class Vocabulary:
         """Packed ids of texts that are already split into units."""
         if new := set().union(*texts).difference(self.known):
             if len(self.known) + len(new) > REMEMBERED_WORDS:
-                self.known = dict(self.special)
+                self.known, self.before = dict(self.special), self.known
                 new = set().union(*texts).difference(self.known)
+            again = [unit for unit in new if unit in self.before]
+            self.known.update((unit, self.before[unit]) for unit in again)
+            new.difference_update(again)
             words = [WORDS.findall(unit) for unit in new]
             self._learn(list(set().union(*words).difference(self.known)))
             self.known.update(zip(new, [b"".join(map(self.known.__getitem__, w)) for w in words]))
