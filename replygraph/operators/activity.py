@@ -119,9 +119,9 @@ def reciprocal_pairs_by_layer(edges: DataFrame) -> DataFrame:
         F.greatest("from_node", "to_node").alias("b"),
     ).agg(F.max(forward).alias("_fwd"), F.min(forward).alias("_bwd"))
     both_ways = ((F.col("_fwd") == 1) & (F.col("_bwd") == 0)).cast("long")
-    return pairs.groupBy("edge_type").agg(
-        F.count(F.lit(1)).alias("n_pairs"), F.sum(both_ways).alias("n_reciprocal")
-    )
+    counts = pairs.groupBy("edge_type").agg(F.count(F.lit(1)).alias("n_pairs"), F.sum(both_ways).alias("n_reciprocal"))
+    # A layer without such pairs still has its row.
+    return edges.select("edge_type").distinct().join(counts, "edge_type", "left").na.fill(0, ["n_pairs", "n_reciprocal"])
 
 
 def graph_shape_by_layer(edges: DataFrame) -> DataFrame:

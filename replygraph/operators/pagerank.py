@@ -126,13 +126,13 @@ def _start(edges: DataFrame, by: tuple[str, ...], keep_all_nodes: bool) -> DataF
         *by, "node", F.coalesce("rank", F.lit(0.0)).alias("rank"))
 
 
-def pagerank_converged(edges: DataFrame, rel_tol: float = 1e-7, damping: float = DAMPING,
+def pagerank_converged(edges: DataFrame, rel_tol: float = 5e-7, damping: float = DAMPING,
                        max_iter: int = 1000) -> DataFrame:
     """Fixed point of the keep-all recurrence over complete rows: ``node, rank``.
 
-    Iterates from 1.0 until the estimated remaining error, the last change
-    times ``q / (1 - q)`` with ``q`` the observed ratio of successive changes,
-    is below ``rel_tol`` relative to every rank.
+    Iterates from 1.0 until no rank changes by more than ``(1 - damping) * rel_tol``. The
+    remaining changes then add up to at most ``rel_tol`` of every node's rank. Raises if
+    ``max_iter`` rounds don't suffice.
     """
     edges = edges.where(F.col("from_node").isNotNull() & F.col("to_node").isNotNull())
     trans = keep(_transitions(edges, ()))
@@ -143,25 +143,22 @@ def pagerank_converged(edges: DataFrame, rel_tol: float = 1e-7, damping: float =
         nodes = keep(everyone)
         ranks = materialize(nodes.select("node", F.lit(1.0).alias("rank")))
         ranks_table = ranks
-        prev_change = None
         for _ in range(max_iter):
             incoming = _contributions(salted, ranks, (), damping)
             new_rank = F.lit(1.0 - damping) + F.coalesce("incoming", F.lit(0.0))
             nxt, stats = materialize_observed(
                 nodes.join(incoming, "node", "left").join(ranks.withColumnRenamed("rank", "_old"), "node", "left")
                 .select("node", new_rank.alias("rank"), "_old"),
-                change=F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank")),
+                # Changes of the size of rounding errors don't count.
+                change=F.max(F.abs(F.col("rank") - F.col("_old")) - F.col("rank") * 1e-14),
             )
             change = stats["change"] or 0.0
             discard(ranks_table)
             ranks_table, ranks = nxt, nxt.select("node", "rank")
-            if change == 0.0:
+            if change <= (1.0 - damping) * rel_tol:
                 break
-            if prev_change:
-                q = min(change / prev_change, 0.999)
-                if change * q / (1.0 - q) < rel_tol:
-                    break
-            prev_change = change
+        else:
+            raise RuntimeError(f"ranks still change after {max_iter} rounds")
         nodes.unpersist()
         salted.unpersist()
     finally:
@@ -169,7 +166,7 @@ def pagerank_converged(edges: DataFrame, rel_tol: float = 1e-7, damping: float =
     return ranks
 
 
-def pagerank_tolerance(edges: DataFrame, rel_tol: float = 1e-3, damping: float = DAMPING) -> DataFrame:
+def pagerank_tolerance(edges: DataFrame, rel_tol: float = 5e-3, damping: float = DAMPING) -> DataFrame:
     """The same fixed point, stopped once the estimated error is within ``rel_tol``."""
     return pagerank_converged(edges, rel_tol=rel_tol, damping=damping)
 
@@ -178,10 +175,11 @@ def top_ranked(ranks: DataFrame, k: int = 10) -> DataFrame:
     """The k non-null nodes of highest rank, ties within relative 1e-9 by ascending id:
     ``position, node, rank``."""
     ranked = ranks.where(F.col("node").isNotNull())
-    # Compare ranks on nine significant digits (exponent, then rounded mantissa),
-    # so ranks equal up to rounding noise tie and fall back to the node id.
-    exponent = F.floor(F.log10(F.abs("rank")))
-    mantissa = F.round(F.col("rank") / F.pow(F.lit(10.0), exponent), 8)
-    order = [exponent.desc(), mantissa.desc(), F.col("node").asc()]
-    best = ranked.orderBy(*order).limit(k)
-    return best.select(F.row_number().over(Window.orderBy(*order)).alias("position"), "node", "rank")
+    last = ranked.orderBy(F.desc("rank")).limit(k).agg(F.min("rank")).first()[0]
+    near = ranked.where(F.col("rank") >= F.lit(last) * (1 - 1e-9 * k))
+    # Neighbours in rank order tie if they differ by no more than rounding.
+    by_rank = Window.orderBy(F.desc("rank"), "node")
+    lower = (F.col("rank") < F.lag("rank").over(by_rank) * (1 - 1e-9)).cast("int")
+    tied = near.withColumn("_lower", F.coalesce(lower, F.lit(0))).withColumn("_group", F.sum("_lower").over(by_rank))
+    position = F.row_number().over(Window.orderBy("_group", "node"))
+    return tied.select(position.alias("position"), "node", "rank").where(F.col("position") <= k)

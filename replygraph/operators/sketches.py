@@ -28,6 +28,8 @@ LG_K_COUNT = 16
 LG_K_PER_USER = 12
 # Users whose sketch estimate is at most this are recounted exactly.
 EXACT_BELOW = 64
+# Heavy-hitter summaries name this many ids even where all are equally frequent.
+LEAST_KEPT = 10
 
 
 def approx_distinct_targets(edges: DataFrame, edge_type: str = "answer") -> DataFrame:
@@ -51,7 +53,7 @@ def approx_node_count(edges: DataFrame) -> DataFrame:
     """``scope, n_nodes``: distinct non-null ids per layer and for the whole graph ('all')."""
     ends = edges.select("edge_type", F.col("from_node").alias("node")).unionByName(
         edges.select("edge_type", F.col("to_node").alias("node")))
-    per_layer = ends.where(F.col("node").isNotNull()).groupBy("edge_type").agg(
+    per_layer = ends.groupBy("edge_type").agg(
         F.hll_sketch_agg("node", LG_K_COUNT).alias("sketch"))
     layers = per_layer.select(F.col("edge_type").alias("scope"), "sketch")
     whole = per_layer.agg(F.hll_union_agg("sketch").alias("sketch")).select(F.lit("all").alias("scope"), "sketch")
@@ -60,9 +62,9 @@ def approx_node_count(edges: DataFrame) -> DataFrame:
 
 def approx_distinct_pairs(edges: DataFrame) -> DataFrame:
     """``edge_type, n_pairs``: estimated distinct ordered pairs with both ends non-null."""
-    pairs = edges.where(F.col("from_node").isNotNull() & F.col("to_node").isNotNull())
-    return pairs.groupBy("edge_type").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("from_node", "to_node"), LG_K_COUNT))
+    pair = F.when(F.col("from_node").isNotNull() & F.col("to_node").isNotNull(), F.xxhash64("from_node", "to_node"))
+    return edges.groupBy("edge_type").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg(pair, LG_K_COUNT))
         .cast("long").alias("n_pairs"))
 
 
@@ -70,12 +72,12 @@ def _misra_gries(k: int):
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = pd.Series(dtype="int64")
         for batch in batches:
-            seen = batch["key"].dropna().value_counts()
+            seen = batch["key"].value_counts()
             counts = counts.add(seen, fill_value=0).astype("int64")
             if len(counts) > k:
                 # Subtract the (k+1)-th largest count and drop what falls to zero.
                 cut = counts.nlargest(k + 1).iloc[-1]
-                counts = counts[counts > cut] - cut
+                counts = (counts - cut).clip(lower=0).nlargest(max(LEAST_KEPT, int((counts > cut).sum())))
         yield pd.DataFrame({"key": counts.index.astype("int64"), "count": counts.values.astype("int64")})
 
     return summarise
@@ -87,7 +89,7 @@ def heavy_hitters(keys: DataFrame, k: int) -> DataFrame:
     Each estimate is within ``T / (k + 1)`` below the exact count (T the
     non-null rows); any value more frequent than that is present.
     """
-    partial = keys.select(F.col("key").cast("long").alias("key")).mapInPandas(
+    partial = keys.select(F.col("key").cast("long").alias("key")).where("key is not null").mapInPandas(
         _misra_gries(k), "key long, count long")
     return partial.groupBy("key").agg(F.sum("count").alias("count"))
 

@@ -68,7 +68,9 @@ def expand(frontier: DataFrame, weighted: Salted, n_frontier: int, by: tuple[str
     if not count_paths:
         return joined.select(*by, F.col("to_node").alias("node")).distinct()
     step = F.try_multiply(F.col("paths"), F.col("mult"))
-    return joined.groupBy(*by, F.col("to_node").alias("node")).agg(F.try_sum(step).alias("paths"))
+    return joined.groupBy(*by, F.col("to_node").alias("node")).agg(
+        # One product that overflows makes the whole count unknown.
+        F.when(F.count(step) == F.count(F.lit(1)), F.try_sum(step)).alias("paths"))
 
 
 def unvisited(steps: DataFrame, visited: DataFrame, by: tuple[str, ...] = (), n_visited: int | None = None) -> DataFrame:

@@ -1,8 +1,8 @@
 """Streaming jobs: each runs its query over all available input (``availableNow``),
 waits for it to finish and returns the table it maintains.
 
-Run again on the same checkpoint and table, a job picks up only new input;
-these entry points take a fresh checkpoint and table per run.
+A job keeps its checkpoint and its table in one place per data folder, so running it
+again, also after a stop midway, goes on with the input that it hasn't processed yet.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from replygraph.operators.ranking import top_k
-from replygraph.runtime import new_state_path, new_table_path
+from replygraph.runtime import job_state_path, job_table_path
 from replygraph.sources.sinks import read_latest
 from replygraph.streaming import operators as so
 from replygraph.streaming.sinks import append_files, upsert_stream
@@ -21,17 +21,17 @@ def _schema(df: DataFrame) -> str:
     return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in df.schema.fields)
 
 
-def run_append(stream: DataFrame, name: str) -> DataFrame:
+def run_append(stream: DataFrame, name: str, data_dir: str) -> DataFrame:
     spark = stream.sparkSession
-    path = new_table_path(spark, name)
-    append_files(stream, path, new_state_path(spark, name)).awaitTermination()
+    path = job_table_path(spark, name, data_dir)
+    append_files(stream, path, job_state_path(spark, name, data_dir)).awaitTermination()
     return spark.read.schema(_schema(stream)).parquet(path)
 
 
-def run_upsert(stream: DataFrame, name: str, keys: list[str]) -> DataFrame:
+def run_upsert(stream: DataFrame, name: str, data_dir: str, keys: list[str]) -> DataFrame:
     spark = stream.sparkSession
-    root = new_table_path(spark, name)
-    upsert_stream(stream, root, keys, new_state_path(spark, name)).awaitTermination()
+    root = job_table_path(spark, name, data_dir)
+    upsert_stream(stream, root, keys, job_state_path(spark, name, data_dir)).awaitTermination()
     table = read_latest(spark, root, _schema(stream))
     if table is None:
         return spark.createDataFrame([], _schema(stream))
@@ -40,42 +40,42 @@ def run_upsert(stream: DataFrame, name: str, keys: list[str]) -> DataFrame:
 
 def stream_dedup_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append-only clean edge table with re-delivered rows dropped, however late."""
-    return run_append(so.deduplicated(interaction_stream(spark, data_dir)), "interactions_clean")
+    return run_append(so.deduplicated(interaction_stream(spark, data_dir)), "interactions_clean", data_dir)
 
 
 def stream_layer_counts_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per UTC event-time hour and layer, kept up to date per micro-batch."""
-    return run_upsert(so.hourly_layer_counts(interaction_stream(spark, data_dir)), "hourly_layer_counts",
+    return run_upsert(so.hourly_layer_counts(interaction_stream(spark, data_dir)), "hourly_layer_counts", data_dir,
                       ["window_start", "edge_type"])
 
 
 def stream_running_in_degree(spark: SparkSession, data_dir: str) -> DataFrame:
     """In-degree per user, upserted as counts change."""
-    return run_upsert(so.running_in_degree(interaction_stream(spark, data_dir)), "running_in_degree", ["node"])
+    return run_upsert(so.running_in_degree(interaction_stream(spark, data_dir)), "running_in_degree", data_dir, ["node"])
 
 
 def stream_new_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ordered pair's first interaction by event time, corrected by late rows."""
-    return run_upsert(so.first_contacts(interaction_stream(spark, data_dir)), "first_contacts",
+    return run_upsert(so.first_contacts(interaction_stream(spark, data_dir)), "first_contacts", data_dir,
                       ["from_node", "to_node"])
 
 
 def stream_top_answerers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live top ten answer writers, from the continuously upserted answer counts."""
-    counts = run_upsert(so.answer_counts(interaction_stream(spark, data_dir)), "answer_counts", ["node"])
+    counts = run_upsert(so.answer_counts(interaction_stream(spark, data_dir)), "answer_counts", data_dir, ["node"])
     return top_k(counts, "n_answers", 10)
 
 
 def stream_watermarked_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per UTC day and layer under a one-day event-time watermark."""
-    return run_upsert(so.watermarked_daily_counts(interaction_stream(spark, data_dir)), "daily_counts",
+    return run_upsert(so.watermarked_daily_counts(interaction_stream(spark, data_dir, max_files_per_trigger=16)), "daily_counts", data_dir,
                       ["day", "edge_type"])
 
 
 def stream_ingest_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The line tables ingested as streams: valid, distinct edge rows appended to the edge table."""
     edges = so.deduplicated(so.valid_line_edges(line_streams(spark, data_dir)))
-    return run_append(edges, "interactions_ingested")
+    return run_append(edges, "interactions_ingested", data_dir)
 
 
 def resumable_interaction_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +86,7 @@ def resumable_interaction_load(spark: SparkSession, data_dir: str) -> DataFrame:
     exactly once, so a restarted load resumes after the last committed batch.
     """
     edges = so.all_line_edges(line_streams(spark, data_dir, max_files_per_trigger=1))
-    return run_append(edges, "interactions_loaded")
+    return run_append(edges, "interactions_loaded", data_dir)
 
 STREAM_DEDUP_INTERACTIONS_SQL = "SELECT DISTINCT from_node, to_node, edge_type, ts FROM interactions"
 

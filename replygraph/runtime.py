@@ -1,6 +1,6 @@
 """Session-level places the jobs write to: checkpoints, streaming state and output tables.
 
-Iterative operators cut their lineage with reliable ``checkpoint()`` into the
+Iterative operators write their state as tables in the
 folder named by ``spark.checkpoint.dir``; output tables go under
 ``spark.replygraph.tableDir`` (or the SQL warehouse folder). On a cluster both
 must name shared storage. Only a ``local[...]`` session without a setting gets a
@@ -9,6 +9,7 @@ fresh private temporary folder, made here in this run.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import time
 import uuid
@@ -80,9 +81,18 @@ def new_table_path(spark: SparkSession, name: str) -> str:
     return f"{table_dir(spark)}/{name}/run-{run_id()}"
 
 
-def new_state_path(spark: SparkSession, name: str) -> str:
-    """A fresh streaming checkpoint location for one run of stream ``name``."""
-    return f"{state_dir(spark)}/{name}/run-{run_id()}"
+def _job_folder(name: str, data_dir: str) -> str:
+    return f"{name}/of-{hashlib.sha256(data_dir.rstrip('/').encode()).hexdigest()[:16]}"
+
+
+def job_table_path(spark: SparkSession, name: str, data_dir: str) -> str:
+    """The table that job ``name`` maintains for one data folder, the same in every run."""
+    return f"{table_dir(spark)}/{_job_folder(name, data_dir)}"
+
+
+def job_state_path(spark: SparkSession, name: str, data_dir: str) -> str:
+    """The streaming checkpoint of job ``name`` for one data folder, the same in every run."""
+    return f"{state_dir(spark)}/{_job_folder(name, data_dir)}"
 
 
 def broadcast_row_limit(spark: SparkSession) -> int:

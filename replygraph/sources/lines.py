@@ -130,7 +130,7 @@ def line_quality(tagged_lines: DataFrame) -> DataFrame:
         cols["ts"].isNull().cast("long").alias("bad_time"),
     )
     valid = (F.col("bad_from") + F.col("bad_to") + F.col("bad_time") == 0).cast("long")
-    return flags.groupBy("source").agg(
+    counts = flags.groupBy("source").agg(
         F.sum("copies").alias("n_lines"),
         F.sum(valid * F.col("copies")).alias("n_valid"),
         F.sum(F.col("bad_from") * F.col("copies")).alias("n_bad_from"),
@@ -138,3 +138,5 @@ def line_quality(tagged_lines: DataFrame) -> DataFrame:
         F.sum(F.col("bad_time") * F.col("copies")).alias("n_bad_time"),
         (F.sum("copies") - F.count(F.lit(1))).alias("n_repeats"),
     )
+    tables = tagged_lines.sparkSession.createDataFrame([(t,) for t in LAYER_TABLES.values()], "source string")
+    return tables.join(counts, "source", "left").na.fill(0)

@@ -8,17 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from replygraph.sources.lines import LAYER_TABLES
-from replygraph.sources.tables import EDGE_SCHEMA, LINE_SCHEMA
+from replygraph.sources.tables import EDGE_SCHEMA, LINE_SCHEMA, table_path
 
 
 def table_stream(spark: SparkSession, folder: str, table: str, schema: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the parquet files of ``table`` found in ``folder`` (``<table>.parquet`` or
-    ``<table>/*.parquet``)."""
+    """Stream ``<folder>/<table>.parquet``, one file or a folder of part files."""
+    path = table_path(folder, table)
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.option("pathGlobFilter", f"{table}*.parquet").parquet(folder)
+    if files.getFileStatus(location).isDirectory():
+        return reader.parquet(path)
+    # A stream reads folders only, so a single file is picked out of its own by name.
+    return reader.option("pathGlobFilter", location.getName()).parquet(folder)
 
 
 def interaction_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -20,8 +20,10 @@ from replygraph.streaming.sources import interaction_stream, line_streams
 def _split(src: str, dest: str, table: str, parts: int) -> None:
     data = pq.read_table(src)
     step = -(-data.num_rows // parts)
+    folder = os.path.join(dest, f"{table}.parquet")
+    os.mkdir(folder)
     for i in range(parts):
-        pq.write_table(data.slice(i * step, step), os.path.join(dest, f"{table}-{i:03d}.parquet"))
+        pq.write_table(data.slice(i * step, step), os.path.join(folder, f"part-{i:03d}.parquet"))
 
 
 def _stop_after_first_batch(query) -> None:
@@ -90,8 +92,8 @@ def test_upsert_replay_is_skipped(spark, tmp_path):
 
 
 def test_watermark_drops_rows_older_than_a_day(spark, tmp_path):
-    landing = tmp_path / "landing"
-    landing.mkdir()
+    landing = tmp_path / "landing" / "interactions.parquet"
+    landing.mkdir(parents=True)
     day = dt.datetime(2024, 3, 10, 12, tzinfo=dt.timezone.utc)
     # Made-up arrival batches. Spark filters late input with the watermark of the
     # previous batch, so the late 03-10 row comes two batches after the 03-13 row.
@@ -105,11 +107,11 @@ def test_watermark_drops_rows_older_than_a_day(spark, tmp_path):
                         ("ts", pa.timestamp("us", tz="UTC"))])
     for i, rows in enumerate(batches):
         table = pa.Table.from_pylist([dict(zip(schema.names, r)) for r in rows], schema=schema)
-        path = landing / f"interactions-{i:03d}.parquet"
+        path = landing / f"part-{i:03d}.parquet"
         pq.write_table(table, path)
         os.utime(path, (1_700_000_000 + i * 60, 1_700_000_000 + i * 60))
     root, ckpt = str(tmp_path / "daily"), str(tmp_path / "ckpt")
-    upsert_stream(so.watermarked_daily_counts(interaction_stream(spark, str(landing), 1)), root,
+    upsert_stream(so.watermarked_daily_counts(interaction_stream(spark, str(landing.parent), 1)), root,
                   ["day", "edge_type"], ckpt).awaitTermination()
     got = {(r.day.isoformat(), r.n_rows) for r in read_latest(spark, root, "day date, edge_type string, n_rows bigint").collect()}
     # The late 03-10 row arrives after the watermark passed 03-12 12:00 and is dropped.
