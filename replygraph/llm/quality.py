@@ -23,13 +23,14 @@ from replygraph.operators.iteration import materialize
 from replygraph.sources.tables import read_table
 
 SAMPLE_ROWS = 4000
-BUCKETS = 1 << 11
+TRIGRAM_BUCKETS = 1 << 10
 KEEP_FROM = 0.5
 # A labeller is written to hit at most this share of sound texts.
 MOST_FALSE_FLAGS = 0.005
 
 
 LABELLERS = ("symbols", "symbol_runs", "lone_symbols", "shouting", "echoes", "no_words")
+BUCKETS = TRIGRAM_BUCKETS + (1 << len(LABELLERS))
 _BYTES = np.arange(256)
 _UPPER = (_BYTES >= 65) & (_BYTES <= 90)
 _LOWER = (_BYTES >= 97) & (_BYTES <= 122)
@@ -100,8 +101,8 @@ def _features(text: str) -> np.ndarray:
     row = np.zeros(BUCKETS, np.float32)
     if raw.size > 2:
         at = (raw[:-2] * np.uint32(2654435761) + raw[1:-1] * np.uint32(2246822519) + raw[2:] * np.uint32(3266489917)) >> np.uint32(22)
-        row[:1024] = np.bincount(at, minlength=1024) * (20 / at.size)
-    row[1024 + flags_of(text)] = 1
+        row[:TRIGRAM_BUCKETS] = np.bincount(at, minlength=TRIGRAM_BUCKETS) * (20 / at.size)
+    row[TRIGRAM_BUCKETS + flags_of(text)] = 1
     return row
 
 
@@ -138,8 +139,9 @@ class QualityModel:
             top = x.T @ (x @ (top / np.linalg.norm(top)))
         rate = 4 / np.linalg.norm(top)
         for k in range(steps):
-            ahead = w + k / (k + 3) * (w - v)
-            slope = x.T @ (1 / (1 + np.exp(-x @ ahead)) - sound) + 1e-3 * ahead
+            ahead = (w + k / (k + 3) * (w - v)).astype(np.float32)
+            # In single precision throughout, or every step would copy the whole matrix.
+            slope = x.T @ (1 / (1 + np.exp(-(x @ ahead))) - sound).astype(np.float32) + 1e-3 * ahead
             v, w = w, (ahead - rate * slope).astype(np.float32)
         return w
 
