@@ -29,12 +29,15 @@ from replygraph.sources.tables import read_table
 
 # The split pattern that byte-level BPE vocabularies of this format are made for.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-_SPACES_MEET = regex.compile(r" \s|\s |^ | $")
+# A space next to any white space, so that it may not belong to the word behind it.
+_SPACES_MEET = sorted({pair for c in map(chr, range(0x3001)) if c.isspace() for pair in (c + " ", " " + c)})
 # Words in a task process's memory; when it is full, a new one takes over what is still used.
 REMEMBERED_WORDS = 400_000
 _GROUP_CHARS = 1_000_000
+_WORDS_AT_ONCE = 100_000
 _NEVER = 2**31
-_LONG_WORD = 60
+_LONG_WORD = 30
+_WORD_END = 256
 
 
 def _byte_of_symbol() -> dict[str, int]:
@@ -57,8 +60,7 @@ class Vocabulary:
         self.pieces |= {i: content.encode() for content, i in special.items()}
         self.special = {content: np.array([i], "<u4").tobytes() for content, i in special.items()}
         self.special_pattern = regex.compile("(" + "|".join(map(regex.escape, sorted(special, key=len, reverse=True))) + ")") if special else None
-        # Every beginning of a piece, with the piece's id or -1 where a piece only begins so.
-        self.beginnings = {piece[:k]: -1 for piece in self.ids for k in range(1, len(piece))} | self.ids
+        self._grow_tree()
         merges = [tuple(m.split(" ")) if isinstance(m, str) else m for m in spec["model"]["merges"]]
         self.size = max(self.pieces) + 1
         by_id = [self.pieces.get(i, b"") for i in range(self.size)]
@@ -69,7 +71,7 @@ class Vocabulary:
         self.made, self.left, self.right = (np.full(self.size, -1, np.int64) for _ in range(3))
         # Ranks of the pairs that merge, and the token that each rank makes.
         self.rank: dict[int, int] = {}
-        self.whole = [ids[a + b] for a, b in merges]
+        self.whole = np.array([ids[a + b] for a, b in merges])
         for rank, ((a, b), whole) in enumerate(zip(merges, self.whole)):
             self.rank[ids[a] * self.size + ids[b]] = rank
             self.made[whole], self.left[whole], self.right[whole] = rank, ids[a], ids[b]
@@ -83,6 +85,26 @@ class Vocabulary:
         self.known: dict[str, bytes] = dict(self.special)
         self.before: dict[str, bytes] = {}
 
+    def _grow_tree(self) -> None:
+        """Tables of the pieces' prefix tree. Node 0 is none; a node that goes on has a row of next nodes."""
+        rows = {b"": 1}
+        for piece in self.ids:
+            for k in range(1, len(piece)):
+                rows.setdefault(piece[:k], len(rows) + 1)
+        nodes = [None, *((rows.keys() | self.ids.keys()) - {b""})]
+        self._next = np.zeros((len(rows) + 1, _WORD_END + 1), np.int32)
+        for node, piece in enumerate(nodes[1:], 1):
+            self._next[rows[piece[:-1]], piece[-1]] = node
+        self._row = np.array([rows.get(piece, 0) for piece in nodes], np.int32)
+        self._piece = np.array([self.ids.get(piece, -1) for piece in nodes], np.int32)
+        self._of_byte = np.array([self.ids[bytes([b])] for b in range(256)])
+
+    def _rank_of(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """The ranks of the merges of ``a`` with ``b``, ``_NEVER`` where they don't merge."""
+        pair = a * self.size + b
+        at = np.minimum(np.searchsorted(self._pairs, pair), self._pairs.size - 1)
+        return np.where(self._pairs[at] == pair, self._ranks[at], _NEVER)
+
     def _crossed(self, a: np.ndarray, b: np.ndarray, inside: bool = False) -> np.ndarray:
         """Whether exact merging of ``a``'s and ``b``'s bytes joins something across their border.
 
@@ -95,9 +117,7 @@ class Vocabulary:
         gone_a, gone_b = np.full(a.size, _NEVER), np.full(a.size, _NEVER)
         live, first = np.arange(a.size), inside
         while live.size:
-            pair = a[live] * self.size + b[live]
-            at = np.minimum(np.searchsorted(self._pairs, pair), self._pairs.size - 1)
-            rank = np.where(self._pairs[at] == pair, self._ranks[at], _NEVER)
+            rank = self._rank_of(a[live], b[live])
             hit = (rank < gone_a[live]) & (rank <= gone_b[live]) & (not first)
             crossed[live[hit]] = True
             live, first = live[~hit], False
@@ -110,25 +130,46 @@ class Vocabulary:
             live = live[open_]
         return crossed
 
-    def _merged(self, word: bytes) -> list[int]:
-        """Exact merging: always the lowest-ranked pair, the leftmost of equals."""
-        if len(word) > _LONG_WORD:
-            return self._merged_by_queue(word)
-        rank, size, whole = self.rank.get, self.size, self.whole
-        tokens = [self.ids[word[k:k + 1]] for k in range(len(word))]
-        pairs = [rank(a * size + b, _NEVER) for a, b in zip(tokens, tokens[1:])]
-        while pairs and (best := min(pairs)) < _NEVER:
-            k = pairs.index(best)
-            tokens[k] = merged = whole[best]
-            del tokens[k + 1], pairs[k]
-            if k:
-                pairs[k - 1] = rank(tokens[k - 1] * size + merged, _NEVER)
-            if k < len(pairs):
-                pairs[k] = rank(merged * size + tokens[k + 1], _NEVER)
-        return tokens
+    def _merged_alike(self, words: list[bytes]) -> list[bytes]:
+        """Exact merging of words of one length: each step joins every word's lowest-ranked
+        pair, the leftmost of equals, so all rows of the table stay equally long."""
+        tokens = self._of_byte[np.frombuffer(b"".join(words), np.uint8)].reshape(len(words), -1)
+        # The rank of each token with the one behind it.
+        ranks = np.full(tokens.shape, _NEVER)
+        ranks[:, :-1] = self._rank_of(tokens[:, :-1], tokens[:, 1:])
+        merged, left = [b""] * len(words), np.arange(len(words))
+        while left.size:
+            at = ranks.argmin(1)
+            rank = ranks[np.arange(left.size), at]
+            more = rank < _NEVER
+            for word, ids in zip(left[~more].tolist(), tokens[~more].astype("<u4")):
+                merged[word] = ids.tobytes()
+            left, at, rank, row = left[more], at[more], rank[more], np.arange(np.count_nonzero(more))
+            stay = np.arange(tokens.shape[1]) != at[:, None] + 1
+            tokens, ranks = (table[more][stay].reshape(left.size, stay.shape[1] - 1) for table in (tokens, ranks))
+            tokens[row, at] = self.whole[rank]
+            ranks[row, at] = _NEVER
+            for changed in (at - 1, at):
+                r = row[(changed >= 0) & (changed < tokens.shape[1] - 1)]
+                c = changed[r]
+                ranks[r, c] = self._rank_of(tokens[r, c], tokens[r, c + 1])
+        return merged
+
+    def _merged(self, words: list[bytes]) -> dict[bytes, bytes]:
+        """Exactly merged words with their packed ids."""
+        by_length: dict[int, list[bytes]] = {}
+        for word in words:
+            by_length.setdefault(len(word), []).append(word)
+        merged = {}
+        for length, alike in by_length.items():
+            if length > _LONG_WORD:
+                merged.update((w, np.array(self._merged_by_queue(w), "<u4").tobytes()) for w in alike)
+            else:
+                merged.update(zip(alike, self._merged_alike(alike)))
+        return merged
 
     def _merged_by_queue(self, word: bytes) -> list[int]:
-        """The same with a queue of pairs, whose time grows little faster than the word."""
+        """Exact merging with a queue of pairs, whose time grows little faster than the word."""
         tokens = [self.ids[word[k:k + 1]] for k in range(len(word))]
         after, before = list(range(1, len(word) + 1)), list(range(-1, len(word) - 1))
         queue = []
@@ -146,42 +187,48 @@ class Vocabulary:
             other = after[k]
             if tokens[k] != a or other >= len(word) or tokens[other] != b:
                 continue
-            tokens[k], tokens[other], after[k] = self.whole[rank], -1, after[other]
+            tokens[k], tokens[other], after[k] = int(self.whole[rank]), -1, after[other]
             if after[k] < len(word):
                 before[after[k]] = k
             offer(before[k])
             offer(k)
         return [t for t in tokens if t >= 0]
 
+    def _longest_pieces(self, words: list[bytes]) -> np.ndarray:
+        """The words' tokens by greedy longest match, with -1 behind each word."""
+        data = np.frombuffer(b"\0".join([*words, b""]), np.uint8).astype(np.int16)
+        data[np.cumsum([len(w) + 1 for w in words]) - 1] = _WORD_END
+        # The longest piece from every position on, found by going down the tree from all at once.
+        token, size = np.full(data.size, -1, np.int32), np.ones(data.size, np.int32)
+        start, row, length = np.arange(data.size, dtype=np.int32), np.ones(data.size, np.int32), 0
+        while start.size:
+            node = self._next[row, data[start + length]]
+            length += 1
+            piece, row = self._piece[node], self._row[node]
+            known, open_ = piece >= 0, row > 0
+            token[start[known]], size[start[known]] = piece[known], length
+            start, row = start[open_], row[open_]
+        at, sizes, chosen = 0, size.tolist(), []
+        while at < len(sizes):
+            chosen.append(at)
+            at += sizes[at]
+        return token[chosen].astype(np.int64)
+
     def _learn(self, words: list[str]) -> None:
         if not words:
             return
-        tokens, ends = [], []
-        raw, begins = [w.encode() for w in words], self.beginnings.get
-        for word in raw:
-            start = 0
-            while start < len(word):
-                end = start + 1
-                while (longer := begins(word[start:end])) is not None:
-                    if longer >= 0:
-                        token, stop = longer, end
-                    if end == len(word):
-                        break
-                    end += 1
-                tokens.append(token)
-                start = stop
-            ends.append(len(tokens))
-        tokens, ends = np.array(tokens, np.int64), np.array(ends)
-        wrong = self.unsafe[tokens]
-        inner = np.ones(tokens.size, bool)
-        inner[ends - 1] = False  # a word's last token has no neighbour
-        at = np.flatnonzero(inner)
+        raw = [w.encode() for w in words]
+        tokens = self._longest_pieces(raw)
+        ends = np.flatnonzero(tokens < 0)
+        starts = np.concatenate([[0], ends[:-1] + 1])
+        wrong = self.unsafe[tokens] & (tokens >= 0)
+        at = np.flatnonzero((tokens[:-1] >= 0) & (tokens[1:] >= 0))
         wrong[at] |= self._crossed(tokens[at], tokens[at + 1])
-        failed = np.add.reduceat(wrong, np.concatenate([[0], ends[:-1]]), dtype=np.int64) > 0
-        packed, start = tokens.astype("<u4"), 0
-        for word, whole, end, redo in zip(words, raw, ends.tolist(), failed.tolist()):
-            self.known[word] = np.array(self._merged(whole), "<u4").tobytes() if redo else packed[start:end].tobytes()
-            start = end
+        failed = np.logical_or.reduceat(wrong, starts).tolist()
+        merged = self._merged([word for word, redo in zip(raw, failed) if redo])
+        packed = tokens.astype("<u4").tobytes()
+        for word, whole, start, end, redo in zip(words, raw, (4 * starts).tolist(), (4 * ends).tolist(), failed):
+            self.known[word] = merged[whole] if redo else packed[start:end]
 
     def _packed(self, texts: list[list[str]]) -> list[bytes]:
         """Packed ids of texts that are already split into units."""
@@ -192,8 +239,10 @@ class Vocabulary:
             again = [unit for unit in new if unit in self.before]
             self.known.update((unit, self.before[unit]) for unit in again)
             new.difference_update(again)
-            words = [WORDS.findall(unit) for unit in new]
-            self._learn(list(set().union(*words).difference(self.known)))
+            words = [[unit] if unit.removeprefix(" ").isalpha() else WORDS.findall(unit) for unit in new]
+            unknown = list(set().union(*words).difference(self.known))
+            for k in range(0, len(unknown), _WORDS_AT_ONCE):
+                self._learn(unknown[k:k + _WORDS_AT_ONCE])
             self.known.update(zip(new, [b"".join(map(self.known.__getitem__, w)) for w in words]))
         return [b"".join(map(self.known.__getitem__, units)) for units in texts]
 
@@ -206,7 +255,7 @@ class Vocabulary:
         if any(s in text for s in self.special):
             parts = self.special_pattern.split(text)
             return [u for part in parts for u in ([part] if part in self.special else self._units(part))]
-        if "\0" in text or _SPACES_MEET.search(text):
+        if "\0" in text or text[:1] == " " or text[-1:] == " " or any(pair in text for pair in _SPACES_MEET):
             return WORDS.findall(text)
         return text.replace(" ", "\0 ").split("\0")
 
