@@ -239,11 +239,13 @@ class Vocabulary:
             again = [unit for unit in new if unit in self.before]
             self.known.update((unit, self.before[unit]) for unit in again)
             new.difference_update(again)
-            words = [[unit] if unit.removeprefix(" ").isalpha() else WORDS.findall(unit) for unit in new]
-            unknown = list(set().union(*words).difference(self.known))
+            # Letters alone are one word, so only the other units need the pattern.
+            plain = {unit for unit in new if unit.removeprefix(" ").isalpha()}
+            mixed = {unit: WORDS.findall(unit) for unit in new - plain}
+            unknown = list(plain.union(*mixed.values()).difference(self.known))
             for k in range(0, len(unknown), _WORDS_AT_ONCE):
                 self._learn(unknown[k:k + _WORDS_AT_ONCE])
-            self.known.update(zip(new, [b"".join(map(self.known.__getitem__, w)) for w in words]))
+            self.known.update([(unit, b"".join(map(self.known.__getitem__, words))) for unit, words in mixed.items()])
         return [b"".join(map(self.known.__getitem__, units)) for units in texts]
 
     def _units(self, text: str) -> list[str]:
