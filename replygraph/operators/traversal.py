@@ -8,13 +8,13 @@ search share one visited set. A null target is reported at every depth it is
 reached from and never expanded. Optional ``by`` columns run independent
 searches side by side (for example one per seed set) in the same jobs.
 
-Plan: the edge rows are collapsed once to ``(from_node, to_node, mult)``,
-salted for hot actors and persisted. Each level joins the frontier to them;
-the frontier is broadcast when its counted size allows, so the large edge
-table is streamed in place; beyond that limit the join is on
-``(node, salt)``, so a hot actor's edges are spread over many tasks. The step is
+Plan: while the counted frontier is small enough to broadcast, each level joins
+it to the raw edge rows where they lie, so the large edge table is never
+shuffled. Only when a frontier outgrows that limit are the edge rows collapsed to
+``(from_node, to_node, mult)``, salted for hot actors and persisted; the join is then
+on ``(node, salt)``, so a hot actor's edges are spread over many tasks. The step is
 aggregated by target (partial aggregation), anti-joined with the visited set
-and checkpointed. Counts use ``try_sum``/``try_multiply``; an overflow of the
+and written. Counts use ``try_sum``/``try_multiply``; an overflow of the
 64-bit range fails the search instead of wrapping.
 """
 
@@ -22,7 +22,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from replygraph.operators.iteration import materialize_observed, sized_broadcast
@@ -30,6 +30,10 @@ from replygraph.operators.skew import Salted, salt_edges
 from replygraph.runtime import broadcast_row_limit
 
 
+class PathCountOverflow(ArithmeticError):
+    """A node has more shortest paths than a signed 64-bit integer can count."""
+
+
 def seed_nodes(origins: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Depth-0 frontier of a list of origins: ``[by...,] node, depth, paths``."""
     return (
@@ -49,28 +53,33 @@ def weighted_edges(edges: DataFrame) -> DataFrame:
     )
 
 
-def expand(frontier: DataFrame, weighted: Salted, n_frontier: int, by: tuple[str, ...] = (),
-           count_paths: bool = True) -> DataFrame:
-    """Follow every out-edge of a frontier: ``[by...,] node, paths`` per reached target.
+def _reached(steps: DataFrame, by: tuple[str, ...], paths: Column | None) -> DataFrame:
+    """Steps summed up by target; without ``paths`` only the distinct targets."""
+    node = F.col("to_node").alias("node")
+    if paths is None:
+        return steps.select(*by, node).distinct()
+    # One product that overflows makes the whole count unknown.
+    return steps.groupBy(*by, node).agg(F.when(F.count(paths) == F.count(F.lit(1)), F.try_sum(paths)).alias("paths"))
+
+
+def expand(frontier: DataFrame, edges: DataFrame, by: tuple[str, ...] = (), count_paths: bool = True) -> DataFrame:
+    """Follow every out-edge of a small frontier: ``[by...,] node, paths`` per reached target.
+
+    The frontier is broadcast to the raw edge rows; only what they reach is shuffled.
+    """
+    steps = edges.select("from_node", "to_node").join(F.broadcast(frontier), F.col("node") == F.col("from_node"))
+    return _reached(steps, by, F.col("paths") if count_paths else None)
+
+
+def expand_large(frontier: DataFrame, weighted: Salted, by: tuple[str, ...] = (), count_paths: bool = True) -> DataFrame:
+    """The same for a frontier of any size, joined on ``(node, salt)`` to salted edges.
 
-    A frontier within the broadcast limit is broadcast and the edges are
-    streamed where they are. A larger frontier is joined on ``(node, salt)``
-    to the salted edges, its rows for hot actors replicated per salt, so no
-    single task receives a hot actor's whole edge list.
+    The frontier's rows for hot actors are repeated per salt, so no single task
+    receives a hot actor's whole edge list.
     """
-    edges = weighted.edges
-    if n_frontier <= broadcast_row_limit(frontier.sparkSession):
-        front = F.broadcast(frontier)
-        joined = front.join(edges, front.node == edges.from_node, "inner")
-    else:
-        front = weighted.spread(frontier.withColumnRenamed("node", "from_node"), "from_node")
-        joined = front.join(edges, ["from_node", "salt"], "inner")
-    if not count_paths:
-        return joined.select(*by, F.col("to_node").alias("node")).distinct()
-    step = F.try_multiply(F.col("paths"), F.col("mult"))
-    return joined.groupBy(*by, F.col("to_node").alias("node")).agg(
-        # One product that overflows makes the whole count unknown.
-        F.when(F.count(step) == F.count(F.lit(1)), F.try_sum(step)).alias("paths"))
+    front = weighted.spread(frontier.withColumnRenamed("node", "from_node"), "from_node")
+    steps = front.join(weighted.edges, ["from_node", "salt"], "inner")
+    return _reached(steps, by, F.try_multiply(F.col("paths"), F.col("mult")) if count_paths else None)
 
 
 def unvisited(steps: DataFrame, visited: DataFrame, by: tuple[str, ...] = (), n_visited: int | None = None) -> DataFrame:
@@ -94,8 +103,7 @@ def bfs(edges: DataFrame, origins: DataFrame, max_depth: int, by: tuple[str, ...
     With ``count_paths=False`` only reachability is tracked (``paths`` is 1).
     """
     by = tuple(by)
-    weighted = salt_edges(weighted_edges(edges) if count_paths else
-                          edges.where(F.col("from_node").isNotNull()).select("from_node", "to_node").distinct())
+    weighted = None
     expandable = F.count("node")
     overflowed = F.sum(F.col("paths").isNull().cast("long"))
     try:
@@ -110,7 +118,11 @@ def bfs(edges: DataFrame, origins: DataFrame, max_depth: int, by: tuple[str, ...
         for depth in range(1, max_depth + 1):
             if n_frontier == 0:
                 break
-            step = expand(frontier, weighted, n_frontier, by, count_paths)
+            if n_frontier <= broadcast_row_limit(edges.sparkSession):
+                step = expand(frontier, edges, by, count_paths)
+            else:
+                weighted = weighted or salt_edges(weighted_edges(edges))
+                step = expand_large(frontier, weighted, by, count_paths)
             if not count_paths:
                 step = step.withColumn("paths", F.lit(1).cast("bigint"))
             seen = reduce(DataFrame.unionByName, visited)
@@ -119,14 +131,15 @@ def bfs(edges: DataFrame, origins: DataFrame, max_depth: int, by: tuple[str, ...
                 n=expandable, overflow=overflowed,
             )
             if stats["overflow"]:
-                raise ArithmeticError(f"shortest-path count exceeds 64 bits at depth {depth}")
+                raise PathCountOverflow(f"shortest-path count exceeds 64 bits at depth {depth}")
             levels.append(new)
             frontier, n_frontier = new.where(F.col("node").isNotNull()), stats["n"]
             visited.append(frontier.select(*by, "node"))
             n_visited += n_frontier
         result = reduce(DataFrame.unionByName, levels)
     finally:
-        weighted.unpersist()
+        if weighted:
+            weighted.unpersist()
     if as_bag:
         return result.select(*by, "node", "depth", F.explode(F.sequence(F.lit(1), "paths")).alias("_copy")).drop("_copy")
     return result

@@ -11,6 +11,7 @@ from replygraph.operators import recommend as rec
 from replygraph.operators import summary as sm
 from replygraph.operators import traversal as tr
 from replygraph.operators.edges import COMMENT_ON_QUESTION, layer, union_layers
+from replygraph.runtime import BROADCAST_ROWS_CONF
 
 ANSWERS = "1-2 1-2 1-2 2-1 1-3 3-3 4-2 4-3 4-5"
 QUESTION_COMMENTS = "1-2 1-2 1-3 2-3 2-4 2-5 3-1 3-4 3-6 3-7 3-7 4-4 4-5 4-8 9-1"
@@ -101,13 +102,26 @@ def test_bfs_null_target_reported_not_expanded(spark):
     assert got == sorted([(1, 0, 1), (None, 1, 1), (2, 1, 1), (None, 2, 1), (3, 2, 1)], key=str)
 
 
-def test_bfs_overflow_fails(spark):
-    # A ladder of 70 levels with two parallel edges per step doubles paths each level.
-    rows = [(i, i + 1) for i in range(70) for _ in range(2)]
-    edges = spark.createDataFrame(rows, "from_node bigint, to_node bigint")
+@pytest.mark.parametrize("broadcast_rows", ["2000000", "0"])
+def test_bfs_overflow_fails(spark, broadcast_rows):
+    # Four steps of 2^16 parallel edges make 2^64 paths to node 4, which one path by 10 to 12 also reaches.
+    steps = spark.range(4 << 16).selectExpr("id % 4 as from_node", "id % 4 + 1 as to_node")
+    edges = steps.union(_edges(spark, "0-10 10-11 11-12 12-4"))
     origin = spark.createDataFrame([(0,)], "node bigint")
-    with pytest.raises(Exception):
-        tr.bfs(edges, origin, 70).collect()
+    spark.conf.set(BROADCAST_ROWS_CONF, broadcast_rows)
+    try:
+        assert {r.node: r.paths for r in tr.bfs(edges, origin, 3).collect()}[3] == 1 << 48
+        with pytest.raises(tr.PathCountOverflow):
+            tr.bfs(edges, origin, 4)
+    finally:
+        spark.conf.unset(BROADCAST_ROWS_CONF)
+
+
+def test_small_frontier_leaves_edges_in_place(spark, graph):
+    frontier = spark.createDataFrame([(1, 1)], "node bigint, paths bigint")
+    plan = tr.expand(frontier, graph)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and plan.count("Exchange hashpartitioning") == 1
+    assert plan.index("Exchange hashpartitioning") < plan.index("BroadcastHashJoin")
 
 
 def test_recommend_needs_two_candidates(spark):
