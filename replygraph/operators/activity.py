@@ -83,7 +83,9 @@ def targets_without(edges: DataFrame, edge_type: str = COMMENT_ON_QUESTION, othe
 
 def unanswered_users(edges: DataFrame) -> DataFrame:
     """Distinct users with question comments and no answers: ``node`` (null may be one)."""
-    return targets_without(edges).distinct()
+    asked = layer(edges, COMMENT_ON_QUESTION).select(F.col("to_node").alias("node")).distinct()
+    answered = layer(edges, ANSWER).select(F.col("to_node").alias("_x")).distinct()
+    return asked.join(answered, asked.node == answered._x, "left_anti")
 
 
 def unanswered_user_count(edges: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ persisted once and released by the operator that persisted them.
 from __future__ import annotations
 
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation
@@ -19,7 +20,7 @@ from replygraph.runtime import broadcast_row_limit, checkpoint_dir
 
 
 # State folders written by this process, the only ones ``discard`` may delete.
-_written: dict[int, str] = {}
+_written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def _state_path(df: DataFrame) -> str:
@@ -29,7 +30,7 @@ def _state_path(df: DataFrame) -> str:
 def discard(table: DataFrame) -> None:
     """Delete the folder of a state table written by :func:`materialize` in this run,
     once a later round has superseded it. Other tables are left alone."""
-    path = _written.pop(id(table), None)
+    path = _written.pop(table, None)
     if path is None:
         return
     spark = table.sparkSession
@@ -65,7 +66,7 @@ def materialize_observed(df: DataFrame, **metrics: Column) -> tuple[DataFrame, d
         df.write.parquet(path)
         values = {}
     table = df.sparkSession.read.schema(df.schema).parquet(path)
-    _written[id(table)] = path
+    _written[table] = path
     return table, values
 
 

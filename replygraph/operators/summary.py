@@ -306,3 +306,24 @@ def diameter(und: DataFrame, all_sources_limit: int = DEFAULT_BATCH_SOURCES) ->
     else:
         d = diameter_of_connected(und)
     return spark.createDataFrame([(int(d), True)], "diameter int, connected boolean")
+
+
+def clustering_coefficients(und: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``node, degree, triangles, coefficient`` for each of ``nodes``; 0 below two neighbours.
+
+    Every edge is looked at from its end with fewer neighbours only. Of ``m`` edges no node
+    then keeps more than ``sqrt(2 m)``, so hubs don't pair all their neighbours.
+    """
+    degrees = materialize(adjacency(und).groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("degree")))
+    rank = F.struct("degree", "node")
+    ends = und.join(degrees.select(F.col("node").alias("u"), rank.alias("ru")), "u").join(
+        degrees.select(F.col("node").alias("v"), rank.alias("rv")), "v")
+    kept = materialize(ends.select(F.least("ru", "rv")["node"].alias("low"), F.greatest("ru", "rv")["node"].alias("high")))
+    wedges = kept.withColumnRenamed("high", "u").join(kept.withColumnRenamed("high", "v"), "low").where("u < v")
+    corners = wedges.join(und, ["u", "v"]).select(F.explode(F.array("low", "u", "v")).alias("node"))
+    triangles = corners.groupBy("node").agg(F.count(F.lit(1)).alias("triangles"))
+    zero = F.lit(0).cast("long")
+    counted = nodes.join(degrees, "node", "left").join(triangles, "node", "left").select(
+        "node", F.coalesce("degree", zero).alias("degree"), F.coalesce("triangles", zero).alias("triangles"))
+    pairs = F.col("degree") * (F.col("degree") - 1) / 2
+    return counted.withColumn("coefficient", F.when(F.col("degree") > 1, F.col("triangles") / pairs).otherwise(F.lit(0.0)))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from replygraph.operators import recommend as rec
 from replygraph.operators import traversal as tr
 from replygraph.operators.edges import COMMENT_ON_QUESTION, layer
+from replygraph.operators.iteration import materialize
 from replygraph.runtime import new_table_path
 from replygraph.sources.sinks import write_table
 from replygraph.sources.tables import read_interactions, read_seed_sets, seed_origins
@@ -15,6 +16,7 @@ from replygraph.sources.tables import read_interactions, read_seed_sets, seed_or
 # The standard request: seed set 1, comment-on-question layer, depth 2.
 STANDARD_SET = 1
 STANDARD_DEPTH = 2
+BEST_PER_CANDIDATE = 10
 
 
 def _comment_layer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,19 +59,19 @@ def multi_path_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return rec.multi_path_nodes(standard_search(spark, data_dir))
 
 
-def _recommendations(spark: SparkSession, data_dir: str, either_direction: bool = False) -> DataFrame:
-    cands = rec.candidates(standard_search(spark, data_dir))
-    return rec.recommend(cands, _comment_layer(spark, data_dir), either_direction)
+def standard_candidates(spark: SparkSession, data_dir: str) -> rec.Candidates:
+    """Seed set 1's candidates and the question comments among them."""
+    return rec.Candidates(rec.candidates(standard_search(spark, data_dir)), _comment_layer(spark, data_dir))
 
 
 def friend_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Directed recommendations among seed set 1's candidates, written as a table."""
-    return write_table(_recommendations(spark, data_dir), new_table_path(spark, "friend_recommendations"))
+    return write_table(standard_candidates(spark, data_dir).recommendations(), new_table_path(spark, "friend_recommendations"))
 
 
 def friend_recommendations_either_direction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommendations that exclude pairs linked in either direction."""
-    return _recommendations(spark, data_dir, either_direction=True)
+    return standard_candidates(spark, data_dir).recommendations(either_direction=True)
 
 
 def recommend_per_seed_set(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,9 +85,20 @@ def recommend_per_seed_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommendation_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommendations each candidate of seed set 1 sends and receives."""
-    cands = rec.candidates(standard_search(spark, data_dir))
-    recs = rec.recommend(cands, _comment_layer(spark, data_dir))
-    return rec.fanout(cands, recs)
+    return standard_candidates(spark, data_dir).fanout()
+
+
+def recommendation_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every seed set's recommendations, scored by shared contacts and ranked per candidate.
+
+    Each candidate's ten best are also written as a table.
+    """
+    by = ("set_id",)
+    comments = _comment_layer(spark, data_dir)
+    reached = tr.bfs(comments, read_seed_sets(spark, data_dir), STANDARD_DEPTH, by=by)
+    scored = materialize(rec.scored_recommendations(reached, comments, by))
+    write_table(scored.where(F.col("rank") <= BEST_PER_CANDIDATE), new_table_path(spark, "best_recommendations"))
+    return scored
 
 
 # DuckDB statements. The search is unrolled for its two levels.
@@ -169,7 +182,7 @@ def _unrolled_bfs_sql(edges: str, depth: int) -> str:
 
 BFS_ALL_LAYERS_DEEP_SQL = _unrolled_bfs_sql("(SELECT from_node, to_node FROM interactions)", 6)
 
-RECOMMEND_PER_SEED_SET_SQL = f"""
+_CANDIDATES_PER_SET = f"""
 WITH d0 AS (SELECT set_id, node, count(*) AS paths FROM seed_sets GROUP BY set_id, node),
 s1 AS (SELECT d0.set_id, e.to_node AS node, sum(d0.paths) AS paths
        FROM d0 JOIN {_CQ} e ON e.from_node = d0.node GROUP BY ALL),
@@ -177,10 +190,26 @@ d1 AS (SELECT * FROM s1 WHERE node IS NOT NULL AND NOT EXISTS
        (SELECT 1 FROM d0 WHERE d0.set_id = s1.set_id AND d0.node = s1.node)),
 s2 AS (SELECT d1.set_id, e.to_node AS node, sum(d1.paths) AS paths
        FROM d1 JOIN {_CQ} e ON e.from_node = d1.node GROUP BY ALL),
-c AS (SELECT set_id, node FROM s2 WHERE node IS NOT NULL AND paths >= 2
+c AS (SELECT set_id, node, CAST(paths AS BIGINT) AS paths FROM s2 WHERE node IS NOT NULL AND paths >= 2
        AND NOT EXISTS (SELECT 1 FROM d0 WHERE d0.set_id = s2.set_id AND d0.node = s2.node)
        AND NOT EXISTS (SELECT 1 FROM d1 WHERE d1.set_id = s2.set_id AND d1.node = s2.node))
+"""
+
+RECOMMEND_PER_SEED_SET_SQL = f"""{_CANDIDATES_PER_SET}
 SELECT a.set_id, a.node AS from_node, b.node AS to_node
 FROM c a JOIN c b ON a.set_id = b.set_id AND a.node <> b.node
 WHERE NOT EXISTS (SELECT 1 FROM {_CQ} e WHERE e.from_node = a.node AND e.to_node = b.node)
 """
+
+RECOMMENDATION_SCORES_SQL = f"""{_CANDIDATES_PER_SET},
+m AS (SELECT from_node AS node, to_node AS other FROM {_CQ} WHERE from_node <> to_node
+      UNION SELECT to_node, from_node FROM {_CQ} WHERE from_node <> to_node),
+r AS (SELECT a.set_id, a.node AS from_node, b.node AS to_node, b.paths
+      FROM c a JOIN c b ON a.set_id = b.set_id AND a.node <> b.node
+      WHERE NOT EXISTS (SELECT 1 FROM {_CQ} e WHERE e.from_node = a.node AND e.to_node = b.node)),
+k AS (SELECT x.node AS from_node, y.node AS to_node, count(*) AS shared FROM m x JOIN m y ON x.other = y.other
+      WHERE x.node IN (SELECT node FROM c) AND y.node IN (SELECT node FROM c) GROUP BY ALL)
+SELECT set_id, from_node, to_node, coalesce(shared, 0) AS shared, paths,
+       row_number() OVER (PARTITION BY set_id, from_node ORDER BY coalesce(shared, 0) DESC, paths DESC, to_node) AS rank
+FROM r LEFT JOIN k USING (from_node, to_node)
+"""

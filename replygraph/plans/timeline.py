@@ -40,6 +40,16 @@ def dedup_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(tm.dedup(read_interactions(spark, data_dir)), new_table_path(spark, "interactions_dedup"))
 
 
+def monthly_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many users of each starting month still act in later months."""
+    return tm.cohort_retention(read_interactions(spark, data_dir))
+
+
+def layer_transition_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often, and how soon, an asker comments after a user's answer."""
+    return tm.answer_follow_ups(read_interactions(spark, data_dir))
+
+
 MONTHLY_LAYER_ACTIVITY_SQL = """
 SELECT CAST(date_trunc('month', ts AT TIME ZONE 'UTC') AS DATE) AS month, edge_type, count(*) AS n_rows,
        count(DISTINCT from_node) AS n_actors, count(DISTINCT to_node) AS n_targets
@@ -74,3 +84,24 @@ GROUP BY ALL HAVING count(*) >= 2
 """
 
 DEDUP_INTERACTIONS_SQL = "SELECT DISTINCT from_node, to_node, edge_type, ts FROM interactions"
+
+MONTHLY_COHORT_RETENTION_SQL = """
+WITH a AS (SELECT DISTINCT from_node AS node, CAST(date_trunc('month', ts AT TIME ZONE 'UTC') AS DATE) AS month
+           FROM interactions WHERE from_node IS NOT NULL),
+f AS (SELECT node, min(month) AS cohort FROM a GROUP BY node),
+s AS (SELECT cohort, count(*) AS cohort_size FROM f GROUP BY cohort)
+SELECT cohort, CAST(date_diff('month', cohort, month) AS INTEGER) AS months_after, cohort_size, count(*) AS n_active,
+       count(*) / cohort_size AS share
+FROM a JOIN f USING (node) JOIN s USING (cohort) GROUP BY cohort, month, cohort_size
+"""
+
+LAYER_TRANSITION_PROFILE_SQL = """
+WITH e AS (SELECT *, row_number() OVER () AS id FROM interactions WHERE from_node <> to_node),
+a AS (SELECT a.id, a.from_node AS node, a.ts, min(c.ts) FILTER (c.edge_type = 'comment-on-answer') AS ca,
+             min(c.ts) FILTER (c.edge_type = 'comment-on-question') AS cq
+      FROM e a LEFT JOIN e c ON c.from_node = a.to_node AND c.to_node = a.from_node AND c.ts > a.ts AND c.edge_type <> 'answer'
+      WHERE a.edge_type = 'answer' GROUP BY ALL)
+SELECT node, count(*) AS n_answers, count(least(ca, cq)) AS n_followed, count(ca) AS n_then_ca, count(cq) AS n_then_cq,
+       count(least(ca, cq)) / count(*) AS share, avg(epoch(least(ca, cq)) - epoch(ts)) AS mean_wait_s
+FROM a GROUP BY node
+"""

@@ -10,7 +10,8 @@ from replygraph.operators import pagerank as pr
 from replygraph.operators import recommend as rec
 from replygraph.operators import summary as sm
 from replygraph.operators import traversal as tr
-from replygraph.operators.edges import COMMENT_ON_QUESTION, layer, union_layers
+from replygraph.operators.edges import COMMENT_ON_QUESTION, graph_nodes, layer, union_layers
+from replygraph.operators.ranking import ranked
 from replygraph.runtime import BROADCAST_ROWS_CONF
 
 ANSWERS = "1-2 1-2 1-2 2-1 1-3 3-3 4-2 4-3 4-5"
@@ -75,7 +76,11 @@ def test_recommendations(spark, graph):
     assert recs == {(4, 7), (5, 4), (5, 7), (7, 4), (7, 5)}
     both = {(r.from_node, r.to_node) for r in rec.recommend(cands, comments, either_direction=True).collect()}
     assert both == {(4, 7), (5, 7), (7, 4), (7, 5)}
+    linked = rec.Candidates(cands, comments)
+    assert {tuple(r) for r in linked.fanout().collect()} == {(4, 1, 2), (5, 2, 1), (7, 2, 2)}
+    assert (linked.graph_order().first().n_nodes, linked.graph_size().first().n_edges) == (3, 3)
     und = sm.to_undirected(rec.recommend(cands, comments))
+    assert sorted(linked.undirected_recommendations().collect()) == sorted(und.collect())
     assert (sm.graph_order(und).first().n_nodes, sm.graph_size(und).first().n_edges) == (3, 3)
     assert sm.diameter(und).first().asDict() == {"diameter": 1, "connected": True}
     und2 = sm.to_undirected(rec.recommend(cands, comments, either_direction=True))
@@ -198,3 +203,23 @@ def test_union_keeps_everything(spark):
     a = _edges(spark, "1-2 1-2")
     assert union_layers(a, a).count() == 4
     assert union_layers(a, a).where(F.col("from_node") == 1).count() == 4
+
+
+def test_many_recommendations_use_many_tasks(spark, graph):
+    made = rec.recommend(spark.range(3000).withColumnRenamed("id", "node"), graph.limit(0))
+    per_task = made.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in per_task) == 3000 * 2999 and len(per_task) > 20
+
+
+def test_ranks_without_gaps_over_all_ranges(spark):
+    rows = spark.range(5000).selectExpr("id", "id % 7 as score")
+    got = ranked(rows, [F.desc("score"), F.asc("id")]).orderBy("rank").collect()
+    assert [r["rank"] for r in got] == list(range(1, 5001))
+    assert [(r.score, r.id) for r in got] == sorted(((k % 7, k) for k in range(5000)), key=lambda x: (-x[0], x[1]))
+    assert ranked(rows.limit(0), [F.asc("id")]).count() == 0
+
+
+def test_clustering_of_a_triangle_with_a_tail(spark):
+    edges = spark.createDataFrame([(1, 2), (2, 3), (3, 1), (1, 3), (3, 4), (5, 5), (6, None)], "from_node bigint, to_node bigint")
+    found = sm.clustering_coefficients(sm.to_undirected(edges), graph_nodes(edges))
+    assert {tuple(r) for r in found.collect()} == {(1, 2, 1, 1.0), (2, 2, 1, 1.0), (3, 3, 1, 1 / 3), (4, 1, 0, 0.0), (5, 0, 0, 0.0), (6, 0, 0, 0.0)}
