@@ -31,11 +31,14 @@ from replygraph.sources.tables import read_table
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # A space next to any white space, so that it may not belong to the word behind it.
 _SPACES_MEET = sorted({pair for c in map(chr, range(0x3001)) if c.isspace() for pair in (c + " ", " " + c)})
+_STOPS = frozenset(".,;:!?")
+_ASCII_SPACES_MEET = [pair for pair in _SPACES_MEET if pair.isascii()]
 # Words in a task process's memory; when it is full, a new one takes over what is still used.
 REMEMBERED_WORDS = 400_000
 _GROUP_CHARS = 1_000_000
 _WORDS_AT_ONCE = 100_000
 _NEVER = 2**31
+_LOW_BITS = (1 << 20) - 1
 _LONG_WORD = 30
 _WORD_END = 256
 
@@ -78,6 +81,9 @@ class Vocabulary:
         pairs = np.array(list(self.rank), np.int64)
         order = np.argsort(pairs)
         self._pairs, self._ranks = pairs[order], np.array(list(self.rank.values()), np.int64)[order]
+        # Most pairs don't merge, which their low bits nearly always tell without a search.
+        self._low_bits = np.zeros(_LOW_BITS + 1, bool)
+        self._low_bits[pairs & _LOW_BITS] = True
         whole = np.flatnonzero(self.made >= 0)
         broken = self._crossed(self.left[whole], self.right[whole], inside=True)
         self.unsafe = np.zeros(self.size, bool)
@@ -102,8 +108,11 @@ class Vocabulary:
     def _rank_of(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """The ranks of the merges of ``a`` with ``b``, ``_NEVER`` where they don't merge."""
         pair = a * self.size + b
+        ranks, maybe = np.full(pair.shape, _NEVER), self._low_bits[pair & _LOW_BITS]
+        pair = pair[maybe]
         at = np.minimum(np.searchsorted(self._pairs, pair), self._pairs.size - 1)
-        return np.where(self._pairs[at] == pair, self._ranks[at], _NEVER)
+        ranks[maybe] = np.where(self._pairs[at] == pair, self._ranks[at], _NEVER)
+        return ranks
 
     def _crossed(self, a: np.ndarray, b: np.ndarray, inside: bool = False) -> np.ndarray:
         """Whether exact merging of ``a``'s and ``b``'s bytes joins something across their border.
@@ -239,9 +248,10 @@ class Vocabulary:
             again = [unit for unit in new if unit in self.before]
             self.known.update((unit, self.before[unit]) for unit in again)
             new.difference_update(again)
-            # Letters alone are one word, so only the other units need the pattern.
+            # Letters alone are one word, and a stop behind them is another; only other units need the pattern.
             plain = {unit for unit in new if unit.removeprefix(" ").isalpha()}
-            mixed = {unit: WORDS.findall(unit) for unit in new - plain}
+            mixed = {unit: [unit[:-1], unit[-1]] if unit[-1:] in _STOPS and unit[:-1].removeprefix(" ").isalpha() else WORDS.findall(unit)
+                     for unit in new - plain}
             unknown = list(plain.union(*mixed.values()).difference(self.known))
             for k in range(0, len(unknown), _WORDS_AT_ONCE):
                 self._learn(unknown[k:k + _WORDS_AT_ONCE])
@@ -257,7 +267,8 @@ class Vocabulary:
         if any(s in text for s in self.special):
             parts = self.special_pattern.split(text)
             return [u for part in parts for u in ([part] if part in self.special else self._units(part))]
-        if "\0" in text or text[:1] == " " or text[-1:] == " " or any(pair in text for pair in _SPACES_MEET):
+        pairs = _ASCII_SPACES_MEET if text.isascii() else _SPACES_MEET
+        if "\0" in text or text[:1] == " " or text[-1:] == " " or any(pair in text for pair in pairs):
             return WORDS.findall(text)
         return text.replace(" ", "\0 ").split("\0")
 
