@@ -14,7 +14,8 @@ from replygraph.operators.iteration import materialize_observed, sized_broadcast
 from replygraph.sources.tables import read_table
 
 MAX_SHARE = 0.05
-MIN_PAGES = 5
+# On a small site two pages with a line may be copies of one page; three mean repetition.
+MIN_PAGES = 3
 
 
 def _lines(text: Column) -> Column:

@@ -92,6 +92,13 @@ def test_boilerplate_lines(spark, docs):
     assert line_dedup.drop_boilerplate(docs).count() == len(TEXTS)
 
 
+def test_boilerplate_lines_of_small_sites(spark):
+    rows = [(k, f"menu\ntext {k}", "three") for k in range(3)] + [(k, f"copied\ntext {k}", "two") for k in (3, 4)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = {r.doc_id: r.text for r in line_dedup.drop_boilerplate(table).collect()}
+    assert got == {k: f"text {k}" for k in range(3)} | {k: f"copied\ntext {k}" for k in (3, 4)}
+
+
 def test_bpe_equals_the_tokenizers_library(spark, docs):
     path = bpe.byte_bpe_file()
     library, rng = tokenizers.Tokenizer.from_file(path), random.Random(2)
