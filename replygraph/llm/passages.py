@@ -139,7 +139,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             data = np.frombuffer(text, np.uint8)
             change = np.zeros(data.size + 1, np.int64)
             for sign, at in zip((1, -1), places):
-                at = np.array(at or [], np.int64)
+                at = np.unique(np.array(at or [], np.int64))
                 start = at >> 8 & 0xFFFFFFFF
                 np.add.at(change, start, sign)
                 np.add.at(change, start + (at & 0xFF), -sign)
