@@ -30,9 +30,9 @@ WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 TEXTS_AT_ONCE = 200
 
 
-def _decimals(n: int) -> np.ndarray:
-    """The digits of 0 to n - 1 as bytes, filled up with zero bytes."""
-    return np.array([str(i) for i in range(n)], "S").view(np.uint8).reshape(n, -1)
+def _decimals(n: int, width: int) -> np.ndarray:
+    """Each of 0 to n - 1 in decimal, filled up with zero bytes to one less than ``width``, and a comma."""
+    return np.array([str(i).ljust(width - 1, "\0") + "," for i in range(n)], f"S{width}").view(np.uint8).reshape(n, width)
 
 
 class Aligner:
@@ -49,20 +49,24 @@ class Aligner:
         self.a_length = np.zeros(self.a_size, np.int64)
         self.a_length[list(known.values())] = [len(token) for token in known]
         self.b_length = np.array([len(token) for token in self.b_bytes])
-        self.a_digits, self.b_digits = _decimals(self.a_size), _decimals(self.b_size)
+        width = len(str(max(self.a_size, self.b_size))) + 1
+        self.a_digits, self.b_digits = _decimals(self.a_size, width), _decimals(self.b_size, width)
 
     def align(self, text: str, b_ids: list[int]) -> tuple:
         """Numbers of tokens, groups and links, the groups, and the linked id pairs with how often each occurs."""
         whole = (" " + text).encode()
         a, b = np.array(self.a.encode_ordinary(" " + text)), np.array(b_ids)
-        if not text or self.a.decode_bytes(a.tolist()) != whole or b"".join(map(self.b_bytes.__getitem__, b_ids)) != whole:
+        a_ends = self.a_length[a].cumsum()
+        # A has a token for every byte, so it always spells a text out; B may fold characters.
+        if not text or b"".join(map(self.b_bytes.__getitem__, b_ids)) != whole:
             return 0, 0, 0, 0, "", [], []
-        a_ends, b_ends = self.a_length[a].cumsum(), self.b_length[b].cumsum()
-        a_at, b_at = ({end: i for i, end in enumerate(ends.tolist())} for ends in (a_ends, b_ends))
+        b_ends = self.b_length[b].cumsum()
+        a_at, b_at = (dict(zip(ends.tolist(), range(ends.size))) for ends in (a_ends, b_ends))
         common = sorted(a_at.keys() & b_at.keys())
         a_last, b_last = (np.fromiter(map(at.__getitem__, common), np.int64, len(common)) for at in (a_at, b_at))
         # A group's tokens are linked step by step: each step goes to the next end of either list.
-        steps = np.union1d(a_ends, b_ends)
+        steps = np.sort(np.concatenate([a_ends, b_ends]), kind="stable")
+        steps = steps[np.diff(steps, prepend=0) > 0]
         pairs = a[np.searchsorted(a_ends, steps)] * self.b_size + b[np.searchsorted(b_ends, steps)]
         return a.size, b.size, len(common), steps.size, self._written(a, b, a_last, b_last), *np.unique(pairs, return_counts=True)
 
@@ -71,10 +75,8 @@ class Aligner:
         a_sizes, b_sizes = np.diff(a_last, prepend=-1), np.diff(b_last, prepend=-1)
         a_to = np.arange(a.size) + np.repeat(b_last + 1 - b_sizes, a_sizes)
         b_to = np.arange(b.size) + np.repeat(a_last + 1, b_sizes)
-        letters = np.zeros((a.size + b.size, max(self.a_digits.shape[1], self.b_digits.shape[1]) + 1), np.uint8)
-        letters[a_to, :self.a_digits.shape[1]] = self.a_digits[a]
-        letters[b_to, :self.b_digits.shape[1]] = self.b_digits[b]
-        letters[:, -1] = ord(",")
+        letters = np.empty((a.size + b.size, self.a_digits.shape[1]), np.uint8)
+        letters[a_to], letters[b_to] = self.a_digits[a], self.b_digits[b]
         letters[a_to[a_last], -1] = ord("|")
         letters[b_to[b_last], -1] = ord(";")
         return letters[letters > 0][:-1].tobytes().decode()
