@@ -315,6 +315,18 @@ class Tokenizer:
 
         return encoded(text)
 
+    def round_trip(self, text: Column) -> Column:
+        """A struct of a text column's packed ``tokens`` and the text they decode to, ``decoded``."""
+        spec = self._spec
+
+        @F.arrow_udf("struct<tokens: binary, decoded: string>")
+        def both(texts: pa.Array) -> pa.Array:
+            vocabulary = _vocabulary(spec.value)
+            tokens = vocabulary.encode(t.as_py() for t in texts)
+            return pa.StructArray.from_arrays([pa.array(tokens, pa.binary()), pa.array(map(vocabulary.decode, tokens), pa.string())], ["tokens", "decoded"])
+
+        return both(text)
+
     def decode(self, tokens: Column) -> Column:
         """The text of packed token ids; null becomes the empty text."""
         spec = self._spec
@@ -355,8 +367,6 @@ def byte_bpe_file() -> str:
 def token_digests(spark: SparkSession, data_dir: str, vocabulary_file: str | None = None) -> DataFrame:
     """Per document: number of tokens, and digests of its ids and of the text they decode to."""
     tokenizer = Tokenizer(spark, vocabulary_file or byte_bpe_file())
-    docs = read_table(spark, data_dir, "documents")
-    tokens = tokenizer.encode(F.col("text"))
-    return docs.select("doc_id", tokens.alias("tokens"), tokenizer.decode(tokens).alias("decoded")).select(
-        "doc_id", token_count(F.col("tokens")).alias("n_tokens"), F.sha2("tokens", 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", tokenizer.round_trip(F.col("text")).alias("trip"))
+    return docs.select("doc_id", token_count(F.col("trip.tokens")).alias("n_tokens"), F.sha2("trip.tokens", 256).alias("ids_sha256"),
+                       F.sha2(F.col("trip.decoded").cast("binary"), 256).alias("decoded_sha256"))
