@@ -170,7 +170,8 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     texts = docs.select(F.col(id_col).alias("doc"), F.xxhash64(text).bitwiseAND(0xFFFFF).alias("tag"), text.alias("text"))
     kind = texts.schema["doc"].dataType.simpleString()
     phrases = texts.mapInArrow(_parse, f"trigger long, phrase long, doc {kind}, at long")
-    twice = phrases.groupBy("trigger").count().where("count > 1").select("trigger")
+    # Written first, so that the join may split a trigger that very many phrases share.
+    twice = materialize(phrases.groupBy("trigger").count().where("count > 1").select("trigger"))
     repeated = materialize(phrases.join(twice, "trigger", "left_semi"))
 
     # One column for both hashes: equal phrases are first combined where they are read.
