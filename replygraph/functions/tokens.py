@@ -22,9 +22,9 @@ _SIGNED_DIGITS = r"^[+-]?[0-9]+\z"
 _MAX_SECONDS = 9_223_372_036_854
 
 
-def line_tokens(value: Column | str) -> Column:
-    """Split a raw line at every single space, keeping empty tokens."""
-    return F.split(value, " ", -1)
+def line_tokens(value: Column | str, sep: str = " ") -> Column:
+    """Split a raw line at every single ``sep``, keeping empty tokens."""
+    return F.split(value, "".join(c if c.isalnum() else "\\" + c for c in sep), -1)
 
 
 def id_token(tokens: Column, index: int) -> Column:
@@ -38,11 +38,15 @@ def unix_seconds_to_ts(seconds: Column) -> Column:
     return F.when(seconds.between(-_MAX_SECONDS, _MAX_SECONDS), F.timestamp_seconds(seconds))
 
 
-def parse_line_columns(value: Column | str = "value") -> dict[str, Column]:
-    """The three parsed fields of a line: from_node, to_node, ts (each possibly null)."""
-    tokens = line_tokens(value)
+def parse_line_columns(value: Column | str = "value", sep: str = " ") -> dict[str, Column]:
+    """The parsed fields of a line, each possibly null: from_node, to_node, ts, and the ``seconds`` it is made from.
+
+    Seconds beyond the range of timestamps are a usable token but give no ``ts``.
+    """
+    tokens = line_tokens(value, sep)
     return {
         "from_node": id_token(tokens, 0),
         "to_node": id_token(tokens, 1),
         "ts": unix_seconds_to_ts(id_token(tokens, 2)),
+        "seconds": id_token(tokens, 2),
     }

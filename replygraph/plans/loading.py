@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from replygraph.operators import edges as ed
-from replygraph.runtime import broadcast_row_limit, new_table_path
+from replygraph.operators.iteration import materialize_observed
+from replygraph.runtime import broadcast_row_limit, job_paths, new_table_path
 from replygraph.sources import lines as ln
-from replygraph.sources.sinks import commit_version, next_version, read_latest, write_table
+from replygraph.sources.sinks import commit_version, next_version, read_all, write_table
 from replygraph.sources.tables import EDGE_SCHEMA, read_interactions
 
 
@@ -65,8 +66,8 @@ def check_load_counts(tagged: DataFrame, edges: DataFrame, quarantine: DataFrame
 
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw lines that cannot become a complete edge, with the reason."""
-    return ln.quarantined_lines(ln.classify_lines(ln.read_layer_lines(spark, data_dir)))
+    """The raw lines without three usable tokens, with the reason."""
+    return ln.quarantined_lines(ln.classify_lines(ln.read_layer_lines(spark, data_dir), time="seconds"))
 
 
 def line_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,8 +75,8 @@ def line_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return ln.line_quality(ln.read_layer_lines(spark, data_dir))
 
 
-def merge_lines(edges: DataFrame, valid: DataFrame, broadcast_limit: int) -> DataFrame:
-    """``edges`` plus each distinct valid row not already present on all four columns.
+def new_edges(edges: DataFrame, valid: DataFrame, broadcast_limit: int) -> DataFrame:
+    """Each distinct valid row that ``edges`` doesn't have, compared on all four columns.
 
     The new rows are deduplicated first. When they are few (counted against
     ``broadcast_limit``) the rows already present are found by a broadcast
@@ -86,34 +87,35 @@ def merge_lines(edges: DataFrame, valid: DataFrame, broadcast_limit: int) -> Dat
     fresh = valid.select(*keys).distinct()
     if fresh.count() <= broadcast_limit:
         present = edges.select(*keys).join(F.broadcast(fresh), keys, "left_semi").distinct()
-        added = fresh.join(present, keys, "left_anti")
-    else:
-        added = fresh.join(edges.select(*keys), keys, "left_anti")
-    return edges.select(*keys).unionByName(added)
+        return fresh.join(present, keys, "left_anti")
+    return fresh.join(edges.select(*keys), keys, "left_anti")
 
 
 def merge_into_table(spark: SparkSession, table_root: str, base: DataFrame, valid: DataFrame) -> DataFrame:
-    """Commit ``current + new rows`` as the next version of the edge table at ``table_root``.
+    """Commit the rows that the edge table at ``table_root`` lacks, and return the table.
 
-    ``base`` is the edge table to start from when the root has no committed
-    version yet. Readers switch to the merged table only once its write has
-    committed, so the replacement is a single commit.
+    The first commit holds ``base`` and its new rows, each later one only what it adds, so a
+    merge writes as much as it brings. Without new rows nothing is committed. Readers see a
+    merge's rows all at once, when its write has committed.
     """
-    current = read_latest(spark, table_root, EDGE_SCHEMA)
-    merged = merge_lines(current if current is not None else base, valid, broadcast_row_limit(spark))
-    commit_version(merged, table_root, next_version(spark, table_root))
-    return read_latest(spark, table_root, EDGE_SCHEMA)
+    current = read_all(spark, table_root, EDGE_SCHEMA)
+    added, size = materialize_observed(new_edges(base if current is None else current, valid, broadcast_row_limit(spark)), n=F.count(F.lit(1)))
+    if current is None:
+        commit_version(base.unionByName(added), table_root, 0)
+    elif size["n"]:
+        commit_version(added, table_root, next_version(spark, table_root))
+    return read_all(spark, table_root, EDGE_SCHEMA)
 
 
 def merge_new_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the valid new lines into the edge table as one new committed version.
+    """Upsert the valid new lines into the data folder's merged edge table, in one commit.
 
-    Invalid lines go to the quarantine table. Merging the same lines into the
-    result again adds nothing.
+    The table starts as ``interactions`` and stays in one place, so a rerun, also in a later
+    session, adds only lines that it hasn't seen. Invalid lines go to the quarantine table.
     """
     classified = ln.classify_lines(ln.read_layer_lines(spark, data_dir))
     write_table(ln.quarantined_lines(classified), new_table_path(spark, "quarantine"))
-    table_root = new_table_path(spark, "interactions")
+    table_root, _ = job_paths(spark, "interactions_merged", data_dir)
     return merge_into_table(spark, table_root, read_interactions(spark, data_dir), ln.valid_edges(classified))
 
 
@@ -133,7 +135,7 @@ _TAGGED_LINES = """
 
 _PARSED = f"""
   SELECT source, edge_type, value, {_FROM} AS from_node, {_TO} AS to_node,
-         to_timestamp({_SECS}) AS ts
+         {_SECS} AS seconds, to_timestamp({_SECS}) AS ts
   FROM ({_TAGGED_LINES})
 """
 
@@ -152,18 +154,18 @@ WHERE from_node IS NOT NULL AND to_node IS NOT NULL AND ts IS NOT NULL
 
 QUARANTINE_BAD_LINES_SQL = f"""
 SELECT source, value,
-       CASE WHEN (from_node IS NULL)::INT + (to_node IS NULL)::INT + (ts IS NULL)::INT > 1 THEN 'several'
+       CASE WHEN (from_node IS NULL)::INT + (to_node IS NULL)::INT + (seconds IS NULL)::INT > 1 THEN 'several'
             WHEN from_node IS NULL THEN 'from' WHEN to_node IS NULL THEN 'to' ELSE 'time' END AS reason
 FROM ({_PARSED})
-WHERE from_node IS NULL OR to_node IS NULL OR ts IS NULL
+WHERE from_node IS NULL OR to_node IS NULL OR seconds IS NULL
 """
 
 LINE_QUALITY_REPORT_SQL = f"""
 SELECT source, count(*) AS n_lines,
-       count(*) FILTER (WHERE from_node IS NOT NULL AND to_node IS NOT NULL AND ts IS NOT NULL) AS n_valid,
+       count(*) FILTER (WHERE from_node IS NOT NULL AND to_node IS NOT NULL AND seconds IS NOT NULL) AS n_valid,
        count(*) FILTER (WHERE from_node IS NULL) AS n_bad_from,
        count(*) FILTER (WHERE to_node IS NULL) AS n_bad_to,
-       count(*) FILTER (WHERE ts IS NULL) AS n_bad_time,
+       count(*) FILTER (WHERE seconds IS NULL) AS n_bad_time,
        count(*) - count(DISTINCT value) AS n_repeats
 FROM ({_PARSED}) GROUP BY source
 """

@@ -1,8 +1,9 @@
 """Streaming jobs: each runs its query over all available input (``availableNow``),
 waits for it to finish and returns the table it maintains.
 
-A job keeps its checkpoint and its table in one place per data folder, so running it
-again, also after a stop midway, goes on with the input that it hasn't processed yet.
+A job keeps its progress and its table in one place per data folder, so running it
+again, also after a stop midway or in a new session, goes on with the input that it hasn't
+processed yet. Progress without its table is an error, as the rows written before are gone.
 """
 
 from __future__ import annotations
@@ -10,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from replygraph.operators.ranking import top_k
-from replygraph.runtime import job_state_path, job_table_path
-from replygraph.sources.sinks import read_latest
+from replygraph.runtime import job_paths
+from replygraph.sources.sinks import exists, read_latest
 from replygraph.streaming import operators as so
 from replygraph.streaming.sinks import append_files, upsert_stream
 from replygraph.streaming.sources import interaction_stream, line_streams
@@ -21,17 +22,25 @@ def _schema(df: DataFrame) -> str:
     return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in df.schema.fields)
 
 
+def _places(spark: SparkSession, name: str, data_dir: str) -> tuple[str, str]:
+    """The job's table and progress; fails if input counts as processed but the table is missing."""
+    table, progress = job_paths(spark, name, data_dir)
+    if exists(spark, f"{progress}/commits/0") and not exists(spark, table):
+        raise RuntimeError(f"{name} has progress at {progress} but no table at {table}; restore the table or delete the progress too")
+    return table, progress
+
+
 def run_append(stream: DataFrame, name: str, data_dir: str) -> DataFrame:
     spark = stream.sparkSession
-    path = job_table_path(spark, name, data_dir)
-    append_files(stream, path, job_state_path(spark, name, data_dir)).awaitTermination()
+    path, progress = _places(spark, name, data_dir)
+    append_files(stream, path, progress).awaitTermination()
     return spark.read.schema(_schema(stream)).parquet(path)
 
 
 def run_upsert(stream: DataFrame, name: str, data_dir: str, keys: list[str]) -> DataFrame:
     spark = stream.sparkSession
-    root = job_table_path(spark, name, data_dir)
-    upsert_stream(stream, root, keys, job_state_path(spark, name, data_dir)).awaitTermination()
+    root, progress = _places(spark, name, data_dir)
+    upsert_stream(stream, root, keys, progress).awaitTermination()
     table = read_latest(spark, root, _schema(stream))
     if table is None:
         return spark.createDataFrame([], _schema(stream))

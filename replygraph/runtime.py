@@ -1,10 +1,11 @@
 """Session-level places the jobs write to: checkpoints, streaming state and output tables.
 
-Iterative operators write their state as tables in the
-folder named by ``spark.checkpoint.dir``; output tables go under
-``spark.replygraph.tableDir`` (or the SQL warehouse folder). On a cluster both
-must name shared storage. Only a ``local[...]`` session without a setting gets a
-fresh private temporary folder, made here in this run.
+Iterative operators write their state as tables in the folder named by
+``spark.checkpoint.dir``; output tables go under ``spark.replygraph.tableDir``, or
+under the checkpoint folder if that is not set. On a cluster both must name shared
+storage. Only a ``local`` or ``local[...]`` session without either setting gets a fresh private
+temporary folder, made here in this run. A job that goes on where its last run stopped has its
+progress and its table side by side, so neither can outlive the other's folder.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ _local_dirs: dict[tuple[str, str], str] = {}
 
 
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master == "local" or spark.sparkContext.master.startswith("local[")
 
 
 def _local_scratch(spark: SparkSession, kind: str) -> str:
@@ -52,24 +53,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
-def state_dir(spark: SparkSession) -> str:
-    """Base folder for streaming checkpoints (progress logs and state)."""
-    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if configured:
-        return configured.rstrip("/") + "/streams"
-    if _is_local(spark):
-        return _local_scratch(spark, "streams")
-    raise RuntimeError("spark.checkpoint.dir is not set; streaming jobs need a shared folder")
-
-
 def table_dir(spark: SparkSession) -> str:
     """Base folder for tables the jobs write."""
     configured = spark.conf.get(TABLE_DIR_CONF, None)
     if configured:
         return configured.rstrip("/")
+    shared = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if shared:
+        return shared.rstrip("/") + "/tables"
     if _is_local(spark):
         return _local_scratch(spark, "tables")
-    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    raise RuntimeError(f"neither {TABLE_DIR_CONF} nor spark.checkpoint.dir is set; tables need a shared folder")
 
 
 def run_id() -> str:
@@ -81,18 +75,10 @@ def new_table_path(spark: SparkSession, name: str) -> str:
     return f"{table_dir(spark)}/{name}/run-{run_id()}"
 
 
-def _job_folder(name: str, data_dir: str) -> str:
-    return f"{name}/of-{hashlib.sha256(data_dir.rstrip('/').encode()).hexdigest()[:16]}"
-
-
-def job_table_path(spark: SparkSession, name: str, data_dir: str) -> str:
-    """The table that job ``name`` maintains for one data folder, the same in every run."""
-    return f"{table_dir(spark)}/{_job_folder(name, data_dir)}"
-
-
-def job_state_path(spark: SparkSession, name: str, data_dir: str) -> str:
-    """The streaming checkpoint of job ``name`` for one data folder, the same in every run."""
-    return f"{state_dir(spark)}/{_job_folder(name, data_dir)}"
+def job_paths(spark: SparkSession, name: str, data_dir: str) -> tuple[str, str]:
+    """The table that job ``name`` maintains for one data folder and the job's progress, the same in every run."""
+    folder = f"{table_dir(spark)}/{name}/of-{hashlib.sha256(data_dir.rstrip('/').encode()).hexdigest()[:16]}"
+    return f"{folder}/table", f"{folder}/progress"
 
 
 def broadcast_row_limit(spark: SparkSession) -> int:

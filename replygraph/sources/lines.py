@@ -42,19 +42,12 @@ def read_layer_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_edge_list(spark: SparkSession, paths: str | list[str], sep: str = " ") -> DataFrame:
     """Read headerless text edge lists into ``from_node, to_node`` (tokens 0 and 1)."""
-    lines = spark.read.text(paths)
-    if sep != " ":
-        lines = lines.select(F.regexp_replace("value", _escape(sep), " ").alias("value"))
-    return parse_edges(lines)
+    return parse_edges(spark.read.text(paths), sep=sep)
 
 
-def _escape(sep: str) -> str:
-    return "".join("\\" + c if not c.isalnum() else c for c in sep)
-
-
-def parse_edges(lines: DataFrame, keep_value: bool = False) -> DataFrame:
+def parse_edges(lines: DataFrame, keep_value: bool = False, sep: str = " ") -> DataFrame:
     """Endpoint ids of each line: ``[value,] from_node, to_node``; later tokens ignored."""
-    cols = parse_line_columns("value")
+    cols = parse_line_columns("value", sep)
     out = [cols["from_node"].alias("from_node"), cols["to_node"].alias("to_node")]
     return lines.select(*(["value"] if keep_value else []), *out)
 
@@ -75,13 +68,15 @@ def load_interaction_graph(tagged_lines: DataFrame) -> DataFrame:
     return parse_lines(tagged_lines)
 
 
-def classify_lines(tagged_lines: DataFrame) -> DataFrame:
+def classify_lines(tagged_lines: DataFrame, time: str = "ts") -> DataFrame:
     """Parsed lines with a rejection ``reason`` (null for a valid line).
 
     ``reason`` is ``from``, ``to`` or ``time`` when exactly that token is
-    unusable or absent, ``several`` when two or three are.
+    unusable or absent, ``several`` when two or three are. With ``time="seconds"`` a time
+    token is judged as a number; by default it must also give a timestamp.
     """
     cols = parse_line_columns("value")
+    bad_time = cols[time].isNull().cast("int")
     parsed = tagged_lines.select(
         "source",
         "edge_type",
@@ -89,11 +84,11 @@ def classify_lines(tagged_lines: DataFrame) -> DataFrame:
         cols["from_node"].alias("from_node"),
         cols["to_node"].alias("to_node"),
         cols["ts"].alias("ts"),
+        bad_time.alias("bad_time"),
     )
     bad_from = F.col("from_node").isNull().cast("int")
     bad_to = F.col("to_node").isNull().cast("int")
-    bad_time = F.col("ts").isNull().cast("int")
-    n_bad = bad_from + bad_to + bad_time
+    n_bad = bad_from + bad_to + F.col("bad_time")
     reason = (
         F.when(n_bad == 0, F.lit(None).cast("string"))
         .when(n_bad > 1, "several")
@@ -101,7 +96,7 @@ def classify_lines(tagged_lines: DataFrame) -> DataFrame:
         .when(bad_to == 1, "to")
         .otherwise("time")
     )
-    return parsed.withColumn("reason", reason)
+    return parsed.withColumn("reason", reason).drop("bad_time")
 
 
 def valid_edges(classified: DataFrame) -> DataFrame:
@@ -127,7 +122,7 @@ def line_quality(tagged_lines: DataFrame) -> DataFrame:
         "copies",
         cols["from_node"].isNull().cast("long").alias("bad_from"),
         cols["to_node"].isNull().cast("long").alias("bad_to"),
-        cols["ts"].isNull().cast("long").alias("bad_time"),
+        cols["seconds"].isNull().cast("long").alias("bad_time"),
     )
     valid = (F.col("bad_from") + F.col("bad_to") + F.col("bad_time") == 0).cast("long")
     counts = flags.groupBy("source").agg(

@@ -76,6 +76,18 @@ def read_latest(spark: SparkSession, root: str, schema: str) -> DataFrame | None
     return spark.read.schema(schema).parquet(committed[max(committed)])
 
 
+def read_all(spark: SparkSession, root: str, schema: str) -> DataFrame | None:
+    """All committed versions together, for a table whose versions each hold added rows; None if there are none."""
+    committed = _committed(spark, root)
+    return spark.read.schema(schema).parquet(*committed.values()) if committed else None
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    fs, hpath, _ = _fs(spark, path)
+    return fs.exists(hpath)
+
+
 def commit_version(df: DataFrame, root: str, version: int) -> bool:
     """Write ``df`` as ``version`` of the table; False if that version was already committed.
 

@@ -29,10 +29,10 @@ def test_streams_read_folder_tables_and_go_on_later(spark, tmp_path):
 
 def test_overflow_fails_even_beside_a_countable_path(spark):
     # Three steps of 2^22 parallel edges give 2^66 paths to node 4, which node 9 reaches by one.
-    weighted = spark.createDataFrame([(3, 4, 2**22), (9, 4, 1)], "from_node bigint, to_node bigint, mult bigint")
+    weighted = spark.createDataFrame([(3, 4, 2**22, 0), (9, 4, 1, 0)], "from_node bigint, to_node bigint, mult bigint, salt int")
     frontier = spark.createDataFrame([(3, 2**44), (9, 1)], "node bigint, paths bigint")
     salted = traversal.Salted(weighted, None, 0, "from_node", (), 1)
-    assert [tuple(r) for r in traversal.expand(frontier, salted, 2).collect()] == [(4, None)]
+    assert [tuple(r) for r in traversal.expand_large(frontier, salted).collect()] == [(4, None)]
 
 
 def test_flat_degrees_still_have_a_top(spark):

@@ -68,3 +68,18 @@ def test_read_edge_list_from_text(spark, tmp_path):
     path.write_text("1 2 100\n3 4\nbad line\n")
     rows = sorted(ln.read_edge_list(spark, str(path)).collect(), key=str)
     assert [(r.from_node, r.to_node) for r in rows] == sorted([(1, 2), (3, 4), (None, None)], key=str)
+
+
+def test_other_separators_leave_spaces_in_tokens(spark, tmp_path):
+    path = tmp_path / "edges.csv"
+    path.write_text("1 2,3\n4,5\n")
+    rows = {(r.from_node, r.to_node) for r in ln.read_edge_list(spark, str(path), sep=",").collect()}
+    assert rows == {(None, 3), (4, 5)}
+
+
+def test_a_time_is_judged_as_a_number(spark):
+    lines = spark.createDataFrame([("1 2 9223372036854775807",), ("1 2 9223372036854775808",)], "value string")
+    tagged = lines.selectExpr("'a2q_lines' AS source", "'answer' AS edge_type", "value")
+    assert [r.reason for r in ln.classify_lines(tagged, time="seconds").orderBy("value").collect()] == [None, "time"]
+    assert [r.reason for r in ln.classify_lines(tagged).collect()] == ["time", "time"]
+    assert ln.line_quality(tagged).first().n_bad_time == 1
