@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from replygraph.operators import recommend as rec
 from replygraph.operators import traversal as tr
+from replygraph.operators.arrivals import earliest_arrivals
+from replygraph.operators.backtest import yearly_hit_rates
 from replygraph.operators.edges import COMMENT_ON_QUESTION, layer
 from replygraph.operators.iteration import materialize
 from replygraph.runtime import new_table_path
@@ -54,6 +56,16 @@ def bfs_level_sizes_per_set(spark: SparkSession, data_dir: str) -> DataFrame:
     return tr.level_sizes(reached, by=("set_id",))
 
 
+def time_respecting_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whom something that starts at each seed set could reach forward in time, and when at the earliest."""
+    return earliest_arrivals(read_interactions(spark, data_dir), read_seed_sets(spark, data_dir))
+
+
+def recommendation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many pairs recommended at each year's start commented on each other's questions in that year."""
+    return yearly_hit_rates(layer(read_interactions(spark, data_dir), COMMENT_ON_QUESTION), read_seed_sets(spark, data_dir))
+
+
 def multi_path_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Depth-2 nodes of the standard search with at least two shortest paths."""
     return rec.multi_path_nodes(standard_search(spark, data_dir))
@@ -213,3 +225,22 @@ SELECT set_id, from_node, to_node, coalesce(shared, 0) AS shared, paths,
        row_number() OVER (PARTITION BY set_id, from_node ORDER BY coalesce(shared, 0) DESC, paths DESC, to_node) AS rank
 FROM r LEFT JOIN k USING (from_node, to_node)
 """
+
+RECOMMENDATION_BACKTEST_SQL = """
+WITH comments AS (
+  SELECT from_node AS a, to_node AS b, year(ts) AS y FROM interactions WHERE edge_type = 'comment-on-question'),
+cuts AS (SELECT * FROM (SELECT DISTINCT set_id FROM seed_sets), (SELECT DISTINCT y AS year FROM comments)),
+d0 AS (SELECT set_id, year, node, count(*) AS paths FROM seed_sets JOIN cuts USING (set_id) GROUP BY ALL),
+d1 AS (SELECT set_id, year, b AS node, sum(paths) AS paths FROM d0 JOIN comments ON a = node AND y < year
+       WHERE b IS NOT NULL AND NOT EXISTS (SELECT 1 FROM d0 o WHERE o.set_id = d0.set_id AND o.year = d0.year AND o.node = b) GROUP BY ALL),
+d2 AS (SELECT set_id, year, b AS node, sum(paths) AS paths FROM d1 JOIN comments ON a = node AND y < year
+       WHERE b IS NOT NULL AND NOT EXISTS (SELECT 1 FROM d0 o WHERE o.set_id = d1.set_id AND o.year = d1.year AND o.node = b)
+         AND NOT EXISTS (SELECT 1 FROM d1 o WHERE o.set_id = d1.set_id AND o.year = d1.year AND o.node = b) GROUP BY ALL),
+found AS (SELECT set_id, year, node FROM d2 WHERE paths >= 2),
+pairs AS (SELECT set_id, year, p.node AS a, q.node AS b FROM found p JOIN found q USING (set_id, year) WHERE p.node <> q.node),
+recommended AS (SELECT * FROM pairs WHERE NOT EXISTS (SELECT 1 FROM comments c WHERE c.a = pairs.a AND c.b = pairs.b AND c.y < year)),
+hits AS (SELECT set_id, year, count(*) AS n, count(*) FILTER (WHERE EXISTS (
+           SELECT 1 FROM comments c WHERE c.a = recommended.a AND c.b = recommended.b AND c.y = year)) AS hits FROM recommended GROUP BY ALL)
+SELECT set_id, year, coalesce(n, 0) AS n_recommended, coalesce(hits, 0) AS n_hits, hits / n AS hit_rate
+FROM cuts LEFT JOIN hits USING (set_id, year)
+"""
