@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from replygraph.operators import activity as act
 from replygraph.operators import edges as ed
-from replygraph.operators.ranking import top_k
-from replygraph.runtime import new_table_path
+from replygraph.operators.iteration import materialize
+from replygraph.operators.ranking import refreshed_ranks, top_k
+from replygraph.plans.loading import VALIDATED_INTERACTION_LOAD_SQL, new_edges
+from replygraph.runtime import broadcast_row_limit, new_table_path
+from replygraph.sources.lines import classify_lines, read_layer_lines, valid_edges
 from replygraph.sources.sinks import write_table
 from replygraph.sources.tables import read_interactions
 
@@ -44,6 +47,18 @@ def degree_centrality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(report, new_table_path(spark, "degree_centrality_report"))
 
 
+def degree_refresh_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In-degree and rank, before and after, of each user whom edges from new lines point to.
+
+    Writes the edge table with the new edges added, and the report.
+    """
+    edges = read_interactions(spark, data_dir)
+    lines = valid_edges(classify_lines(read_layer_lines(spark, data_dir)))
+    new = materialize(new_edges(edges, lines, broadcast_row_limit(spark)))
+    write_table(edges.unionByName(new), new_table_path(spark, "interactions_refreshed"))
+    return write_table(refreshed_ranks(edges, new), new_table_path(spark, "degree_refresh_report"))
+
+
 def layer_degree_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user, in- and out-degree in each layer and overall."""
     return act.layer_degree_profile(read_interactions(spark, data_dir))
@@ -162,3 +177,13 @@ FROM u GROUP BY edge_type
 """
 
 DROP_SELF_LOOPS_SQL = "SELECT * FROM interactions WHERE from_node <> to_node"
+
+DEGREE_REFRESH_REPORT_SQL = f"""
+WITH fresh AS (SELECT DISTINCT * FROM ({VALIDATED_INTERACTION_LOAD_SQL}) EXCEPT SELECT from_node, to_node, edge_type, ts FROM interactions),
+old AS (SELECT to_node AS node, count(*) AS n FROM interactions WHERE to_node IS NOT NULL GROUP BY ALL),
+merged AS (SELECT node, sum(n)::BIGINT AS n FROM (SELECT * FROM old UNION ALL SELECT to_node, 1 FROM fresh) GROUP BY ALL),
+old_ranks AS (SELECT *, rank() OVER (ORDER BY n DESC) AS r FROM old),
+new_ranks AS (SELECT *, rank() OVER (ORDER BY n DESC) AS r FROM merged)
+SELECT node, coalesce(o.n, 0) AS in_before, m.n AS in_after, o.r AS rank_before, m.r AS rank_after
+FROM new_ranks m LEFT JOIN old_ranks o USING (node) WHERE node IN (SELECT to_node FROM fresh)
+"""
