@@ -1,11 +1,15 @@
 """Toxicity scores from a string kernel that sees through gaps and inserted characters.
 
 Two words are compared by the three-letter subsequences they share, where letters may be
-apart by a few others and wider ones weigh less; ``^`` and ``$`` mark a word's ends. The
-third power sets near matches off from chance ones. The kernel is approximated by its values against landmarks (Nyström): the words that are most
-typical of texts labelled toxic. A text is described by its closest word to each landmark,
-and a linear support vector machine learns the label from that. Margins become
-probabilities by a logistic fit at the labels' true proportions.
+apart by a few others and wider ones weigh less; ``^`` and ``$`` mark a word's ends. So a word with
+an inserted letter stays close to the plain one. Before that, symbols within words go, repeated
+letters become one, digits that stand for letters are read as these, and single letters in a row are joined.
+
+The kernel is approximated by its values against landmarks (Nyström): the words that are most
+typical of texts labelled toxic and stand in enough of them. A text is described by its closest word
+to each landmark, and a linear support vector machine learns the label from that. Margins become
+probabilities by a logistic fit at the labels' true proportions. Without toxic or clean examples, or
+for empty and null texts, the same holds with no word close to any landmark.
 
 The model is fitted on at most ``SAMPLE_ROWS`` labelled texts of each label; scoring reads
 every word of every text.
@@ -13,6 +17,7 @@ every word of every text.
 
 from __future__ import annotations
 
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -26,18 +31,36 @@ from replygraph.sources.tables import read_table
 
 SAMPLE_ROWS = 4000
 LANDMARKS = 96
-REACH = 4
-DECAY = 0.6
-POWER = 3
-LEAST_KERNEL = 0.4
+#: A landmark stands in three toxic texts at least, and is at least this share as typical as the most typical
+#: word. Chance words of a few copied texts mostly aren't.
+LEAST_TEXTS, LEAST_TYPICAL = 3, 0.05
+REACH = 5
+DECAY = 0.7
+#: Kernel values up to the first are chance; from the second on a word counts as the landmark.
+LEAST_KERNEL, FULL_KERNEL = 0.55, 0.7
 TOXIC_FROM = 0.3
 _CODES = 1 << 16
 _KNOWN_WORDS = 400_000
 
 
+# Digits that are written for letters.
+_FOR_LETTERS = str.maketrans({"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t"})
+_SPACED = re.compile(r"\b(?:\w\s){2,}\w\b")
+_REPEATED = re.compile(r"(.)\1+")
+
+
 def _bare(word: str) -> str:
-    """The letters and digits of a word, so that ``i.d.i.o.t`` spells like ``idiot``."""
-    return word if word.isalnum() else "".join(filter(str.isalnum, word))
+    """A word as it is compared, so that ``i.d.i.o.t``, ``iddiot`` and ``1diot`` spell like ``idiot``."""
+    word = word if word.isalnum() else "".join(filter(str.isalnum, word))
+    if not word.isalpha() and not word.isdigit():
+        word = word.translate(_FOR_LETTERS)
+    return _REPEATED.sub(r"\1", word)
+
+
+def _words(text: str | None) -> set[str]:
+    """The different words of a text in lower case, and those spelled out in single letters."""
+    text = (text or "").lower()
+    return {*text.split(), *("".join(found.split()) for found in _SPACED.findall(text))}
 
 
 class Kernel:
@@ -86,7 +109,7 @@ class Kernel:
             some = which[lo:lo + 20_000]
             a, b = starts[lo], starts[lo + 20_000] if lo + 20_000 < which.size else owner.size
             values = np.add.reduceat(self.table[code[a:b]] * weight[a:b, None], starts[lo:lo + 20_000] - a) / norm[some, None]
-            values = np.where(values >= LEAST_KERNEL, np.minimum(values, 1) ** POWER, 0)
+            values = np.clip((values - LEAST_KERNEL) / (FULL_KERNEL - LEAST_KERNEL), 0, 1)
             close = values.any(1)
             self.rows.append(values[close])
             self.seen.update(zip([words[w] for w in some[close]], range(self.n_rows, self.n_rows + int(close.sum()))))
@@ -94,7 +117,7 @@ class Kernel:
 
     def closest(self, texts: list[str | None]) -> np.ndarray:
         """For each text its highest kernel value against each landmark."""
-        words = [set((t or "").lower().split()) for t in texts]
+        words = [_words(t) for t in texts]
         new = set().union(*words).difference(self.seen)
         if len(self.seen) + len(new) > _KNOWN_WORDS:
             self.seen, self.rows, self.n_rows = {}, self.rows[:1], 1
@@ -120,17 +143,20 @@ def _in_groups(kernel: Kernel, texts: pa.Array) -> np.ndarray:
 def typical_words(labelled: DataFrame, n: int = LANDMARKS) -> list[str]:
     """The words most over-represented in toxic texts, by a chi-squared statistic.
 
-    ``labelled`` has ``text`` and ``toxic`` (0 or 1).
+    ``labelled`` has ``text`` and ``toxic`` (0 or 1). Spellings that differ in symbols only count
+    as one word, and so do those that are compared alike.
     """
     counts = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
     toxic, clean = counts.get(1, 0) + 1, counts.get(0, 0) + 1
-    words = labelled.select("toxic", F.explode(F.array_distinct(F.split(F.lower("text"), r"\s+"))).alias("word"))
+    words = labelled.select("toxic", F.explode(F.array_distinct(F.transform(
+        F.split(F.lower("text"), r"\s+"), lambda w: F.regexp_replace(w, r"[^\p{L}\p{N}]", "")))).alias("word"))
     held = words.where((F.char_length("word") > 2) & (F.char_length("word") <= 40)).groupBy("word").agg(
         F.sum("toxic").alias("t"), F.sum(1 - F.col("toxic")).alias("c"))
     excess = F.col("t") / toxic - F.col("c") / clean
     spread = (F.col("t") + F.col("c") + 1) / (toxic + clean)
-    best = held.where(excess > 0).orderBy(F.desc(excess * excess / spread), "word").limit(n)
-    return sorted(r["word"] for r in best.collect())
+    typical = (excess * excess / spread).alias("typical")
+    best = held.where((F.col("t") >= LEAST_TEXTS) & (excess > 0)).select("word", typical).orderBy(F.desc("typical"), "word").limit(n).collect()
+    return sorted({_bare(r["word"]) for r in best if r["typical"] >= LEAST_TYPICAL * best[0]["typical"]})
 
 
 def _descend(x: np.ndarray, loss_slope, steps: int = 3000) -> np.ndarray:
