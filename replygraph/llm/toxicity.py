@@ -69,7 +69,7 @@ class Kernel:
     def __init__(self, landmarks: tuple[str, ...]):
         self.size = len(landmarks)
         self.table, self.in_table = np.zeros((_CODES, self.size), np.float32), np.ones(_CODES, bool)
-        owner, code, weight = self._subsequences(landmarks)
+        owner, code, weight = self._subsequences([*map(_bare, landmarks)])
         np.add.at(self.table, (code, owner), weight)
         self.table /= np.maximum(np.linalg.norm(self.table, axis=0), 1e-9)
         self.in_table = self.table.any(1)
@@ -78,8 +78,8 @@ class Kernel:
         self.n_rows = 1
 
     def _subsequences(self, words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Word number, code and weight of the subsequences that the table has, by word; repeats stay apart."""
-        marked = ["^" + w + "$" for w in map(_bare, words)]
+        """Bare word's number, code and weight of the subsequences that the table has, by word; repeats stay apart."""
+        marked = ["^" + w + "$" for w in words]
         letters = np.frombuffer("".join(marked).encode("utf-32-le", "replace"), "<u4")
         owner = np.repeat(np.arange(len(marked), dtype=np.int32), [len(w) for w in marked])
         found = []
@@ -96,9 +96,10 @@ class Kernel:
 
     def _learn(self, words: list[str]) -> None:
         """Remember each word's row of kernel values, row 0 for words unlike any landmark."""
-        length = np.array([len(_bare(w)) + 2 for w in words])
+        bare = [*map(_bare, words)]
+        length = np.array([len(w) + 2 for w in bare])
         norm = np.sqrt(sum(np.maximum(length - last, 0) * (last - 1) * DECAY ** (2 * last - 4) for last in range(2, REACH + 1)))
-        owner, code, weight = self._subsequences(words)
+        owner, code, weight = self._subsequences(bare)
         # A word whose subsequences in the table weigh too little can't be close to a landmark.
         possible = np.sqrt(np.bincount(owner, weight**2, len(words))) >= LEAST_KERNEL * norm
         keep = possible[owner]
