@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from replygraph.operators.edges import ANSWER, COMMENT_ON_QUESTION, both_ends, complete_edges, drop_self_loops, layer
+from replygraph.operators.skew import join_split
 
 
 def out_degree(edges: DataFrame, edge_type: str | None = None, name: str = "out_degree") -> DataFrame:
@@ -74,11 +75,11 @@ def targets_without(edges: DataFrame, edge_type: str = COMMENT_ON_QUESTION, othe
     """One row per ``edge_type`` row whose ``to_node`` receives no ``other`` row: ``node``.
 
     The excluding side is reduced to its distinct targets before the anti
-    join. A null target matches nothing and is kept.
+    join, and a hot target's rows are split. A null target matches nothing and is kept.
     """
-    kept = layer(edges, edge_type).select(F.col("to_node").alias("node"))
-    excluded = layer(edges, other).select(F.col("to_node").alias("_x")).distinct()
-    return kept.join(excluded, kept.node == excluded._x, "left_anti")
+    kept = layer(edges, edge_type).select("from_node", "to_node")
+    excluded = layer(edges, other).select("to_node").distinct()
+    return join_split(kept, excluded, "to_node", spread_by="from_node", how="left_anti").select(F.col("to_node").alias("node"))
 
 
 def unanswered_users(edges: DataFrame) -> DataFrame:

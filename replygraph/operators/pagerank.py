@@ -13,12 +13,12 @@ null node that never passes rank on. ``keep_all_nodes`` keeps every endpoint
 non-sources at 0. ``converged`` iterates the keep-all recurrence from 1.0 to
 its fixed point.
 
-Plan: parallel rows are collapsed once into weighted transitions
-``(from_node, to_node, w = mult / L(from_node))``, persisted and reused every
-round. Sources with very many targets are *salted*: their transitions are
-spread over several buckets by target hash and their rank row is replicated
-per bucket, so a hot source's work is split across tasks instead of landing
-in one join partition. Each round's ranks are checkpointed.
+Plan: parallel rows are collapsed once into ``(from_node, to_node, mult)``,
+persisted and reused every round. Sources with very many targets are *salted*:
+their rows are spread over several buckets by target hash and their rank row is
+replicated per bucket, so a hot source's work is split across tasks instead of landing
+in one join partition. Ranks are divided by ``L`` before that, one row per
+node, so no other join touches the edges. Each round's ranks are written.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from replygraph.operators.iteration import discard, keep, materialize, materialize_observed, sized_broadcast
-from replygraph.operators.skew import Salted, salt_edges
+from replygraph.operators.skew import Salted, join_split, salt_edges
 
 DAMPING = 0.85
 
@@ -47,34 +47,32 @@ def initial_ranks(edges: DataFrame) -> DataFrame:
 def transition_weights(edges: DataFrame) -> DataFrame:
     """Each row with a non-null source and its weight ``1 / L(source)`` (null when L is 0)."""
     links = link_counts(edges).where(F.col("node").isNotNull())
-    rows = edges.where(F.col("from_node").isNotNull()).select("from_node", "to_node")
-    return rows.join(links, rows.from_node == links.node, "inner").select(
+    rows = edges.where(F.col("from_node").isNotNull()).select("from_node", "to_node", F.monotonically_increasing_id().alias("_row"))
+    return join_split(rows, links.withColumnRenamed("node", "from_node"), "from_node", spread_by="_row").select(
         "from_node", "to_node", F.try_divide(F.lit(1.0), F.col("n_links")).alias("weight")
     )
 
 
-def _transitions(edges: DataFrame, by: tuple[str, ...]) -> DataFrame:
-    """Collapsed weighted transitions ``[by...,] from_node, to_node, w`` with a ``salt`` column."""
-    links = link_counts(edges, by).where(F.col("node").isNotNull() & (F.col("n_links") > 0))
+def _transitions(edges: DataFrame, by: tuple[str, ...]) -> tuple[Salted, DataFrame]:
+    """Salted edges ``[by...,] from_node, to_node, mult, salt`` and the sources' ``[by...,] node, n_links``, both persisted."""
     grouped = (
         edges.where(F.col("from_node").isNotNull())
         .groupBy(*by, "from_node", "to_node")
         .agg(F.count(F.lit(1)).alias("mult"))
     )
-    links = links.select(*by, F.col("node").alias("from_node"), "n_links")
-    return grouped.join(links, [*by, "from_node"], "inner").select(
-        *by, "from_node", "to_node", (F.col("mult") / F.col("n_links")).alias("w")
-    )
+    salted = salt_edges(grouped, by=by)
+    per_source = F.sum(F.when(F.col("to_node").isNotNull(), F.col("mult"))).alias("n_links")
+    links = salted.edges.groupBy(*by, F.col("from_node").alias("node")).agg(per_source)
+    return salted, keep(links.where(F.col("n_links") > 0))
 
 
-def _contributions(salted: Salted, ranks: DataFrame, by: tuple[str, ...], damping: float) -> DataFrame:
-    """Incoming rank per target: the rank vector joined to the salted transitions on
-    ``(source, salt)``; only the rank side moves, the transitions stay in place."""
-    spread = salted.spread(ranks.withColumnRenamed("node", "from_node"), "from_node")
-    joined = salted.edges.join(spread, [*by, "from_node", "salt"], "inner")
-    return joined.groupBy(*by, F.col("to_node").alias("node")).agg(
-        F.sum(F.col("rank") * F.col("w") * F.lit(damping)).alias("incoming")
-    )
+def _contributions(salted: Salted, links: DataFrame, ranks: DataFrame, by: tuple[str, ...], damping: float) -> DataFrame:
+    """Incoming rank per target: each node's share per link joined to the salted edges on
+    ``(source, salt)``; only the node side moves, the edges stay in place."""
+    shares = ranks.join(links, [*by, "node"]).select(
+        *by, F.col("node").alias("from_node"), (F.col("rank") * F.lit(damping) / F.col("n_links")).alias("share"))
+    joined = salted.edges.join(salted.spread(shares, "from_node"), [*by, "from_node", "salt"], "inner")
+    return joined.groupBy(*by, F.col("to_node").alias("node")).agg(F.sum(F.col("share") * F.col("mult")).alias("incoming"))
 
 
 def pagerank(edges: DataFrame, num_iter: int = 5, damping: float = DAMPING, keep_all_nodes: bool = False,
@@ -83,15 +81,14 @@ def pagerank(edges: DataFrame, num_iter: int = 5, damping: float = DAMPING, keep
     by = tuple(by)
     if keep_all_nodes:
         edges = edges.where(F.col("from_node").isNotNull() & F.col("to_node").isNotNull())
-    trans = keep(_transitions(edges, by))
+    salted, links = _transitions(edges, by)
     try:
-        salted = salt_edges(trans, by=by)
         ranks = start = materialize(_start(edges, by, keep_all_nodes))
         nodes = None
         if keep_all_nodes:
             nodes = keep(ranks.select(*by, "node"))
         for _ in range(num_iter):
-            incoming = _contributions(salted, ranks, by, damping)
+            incoming = _contributions(salted, links, ranks, by, damping)
             if keep_all_nodes:
                 nxt = nodes.join(incoming, [*by, "node"], "left").select(
                     *by, "node", (F.lit(1.0 - damping) + F.coalesce("incoming", F.lit(0.0))).alias("rank"))
@@ -102,9 +99,9 @@ def pagerank(edges: DataFrame, num_iter: int = 5, damping: float = DAMPING, keep
                 discard(previous)
         if nodes is not None:
             nodes.unpersist()
-        salted.unpersist()
     finally:
-        trans.unpersist()
+        links.unpersist()
+        salted.unpersist()
     return ranks
 
 
@@ -135,16 +132,15 @@ def pagerank_converged(edges: DataFrame, rel_tol: float = 5e-7, damping: float =
     ``max_iter`` rounds don't suffice.
     """
     edges = edges.where(F.col("from_node").isNotNull() & F.col("to_node").isNotNull())
-    trans = keep(_transitions(edges, ()))
+    salted, links = _transitions(edges, ())
     try:
-        salted = salt_edges(trans)
         everyone = edges.select(F.col("from_node").alias("node")).unionByName(
             edges.select(F.col("to_node").alias("node"))).distinct()
         nodes = keep(everyone)
         ranks = materialize(nodes.select("node", F.lit(1.0).alias("rank")))
         ranks_table = ranks
         for _ in range(max_iter):
-            incoming = _contributions(salted, ranks, (), damping)
+            incoming = _contributions(salted, links, ranks, (), damping)
             new_rank = F.lit(1.0 - damping) + F.coalesce("incoming", F.lit(0.0))
             nxt, stats = materialize_observed(
                 nodes.join(incoming, "node", "left").join(ranks.withColumnRenamed("rank", "_old"), "node", "left")
@@ -160,9 +156,9 @@ def pagerank_converged(edges: DataFrame, rel_tol: float = 5e-7, damping: float =
         else:
             raise RuntimeError(f"ranks still change after {max_iter} rounds")
         nodes.unpersist()
-        salted.unpersist()
     finally:
-        trans.unpersist()
+        links.unpersist()
+        salted.unpersist()
     return ranks
 
 

@@ -41,13 +41,8 @@ class Salted:
         self.edges.unpersist()
 
 
-def salt_edges(edges: DataFrame, key: str = "from_node", spread_by: str = "to_node", by: tuple[str, ...] = (),
-               threshold: int | None = None, buckets: int = SALT_BUCKETS) -> Salted:
-    """Salt the rows of keys with more than ``threshold`` rows; persist partitioned by key and salt.
-
-    ``threshold`` defaults to the session setting ``spark.replygraph.hotKeyRows``.
-    """
-    by = tuple(by)
+def _split_hot(edges: DataFrame, key: str, spread_by: str, by: tuple[str, ...], threshold: int | None, buckets: int) -> Salted:
+    """``edges`` with a ``salt`` column, not persisted yet; hot keys are counted right away."""
     if threshold is None:
         threshold = int(edges.sparkSession.conf.get(HOT_KEY_CONF, str(HOT_KEY_ROWS)))
     hot, stats = materialize_observed(
@@ -62,6 +57,27 @@ def salt_edges(edges: DataFrame, key: str = "from_node", spread_by: str = "to_no
         salted = marked.select(*edges.columns, salt.cast("int").alias("salt"))
     else:
         salted = edges.withColumn("salt", F.lit(0))
+    return Salted(salted, hot, n_hot, key, by, buckets)
+
+
+def salt_edges(edges: DataFrame, key: str = "from_node", spread_by: str = "to_node", by: tuple[str, ...] = (),
+               threshold: int | None = None, buckets: int = SALT_BUCKETS) -> Salted:
+    """Salt the rows of keys with more than ``threshold`` rows; persist partitioned by key and salt.
+
+    ``threshold`` defaults to the session setting ``spark.replygraph.hotKeyRows``.
+    """
+    salted = _split_hot(edges, key, spread_by, tuple(by), threshold, buckets)
     n_parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    persisted = keep(salted.repartition(n_parts, *by, key, "salt"))
-    return Salted(persisted, hot, n_hot, key, by, buckets)
+    salted.edges = keep(salted.edges.repartition(n_parts, *salted.by, key, "salt"))
+    return salted
+
+
+def join_split(edges: DataFrame, side: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
+    """Join ``edges`` to ``side``, which has one row per ``key``, so that a hot key's rows go to many tasks.
+
+    For a single join: nothing stays persisted. A null key matches nothing.
+    """
+    salted = _split_hot(edges, key, spread_by, (), None, SALT_BUCKETS)
+    if not salted.n_hot:
+        return edges.join(side, key, how)
+    return salted.edges.join(salted.spread(side, key), [key, "salt"], how).drop("salt")

@@ -9,11 +9,12 @@ from __future__ import annotations
 import pytest
 
 from helpers import rows_of_spark
-from replygraph.plans import ranking, search
+from replygraph.plans import activity, ranking, search
 
 
 @pytest.mark.parametrize("job", [search.bfs, search.bfs_level_sizes_per_set, search.friend_recommendations,
-                                 ranking.pagerank, ranking.pagerank_keep_all_nodes, ranking.pagerank_per_layer])
+                                 ranking.pagerank, ranking.pagerank_keep_all_nodes, ranking.pagerank_per_layer,
+                                 ranking.transition_weights, activity.unanswered_comments])
 def test_same_results(spark, sf001, job):
     plain = rows_of_spark(job(spark, sf001), digits=9)
     spark.conf.set("spark.replygraph.hotKeyRows", "3")
