@@ -252,7 +252,7 @@ def diameter_of_connected(und: DataFrame) -> int:
 
     Search from a central node u; its levels F_i at distance i from u. Any two
     nodes within distance i-1 of u are at most 2(i-1) apart, so once the best
-    eccentricity found among the outer levels exceeds 2(i-1) it is the
+    eccentricity found among the outer levels reaches 2(i-1) it is the
     diameter. Levels are processed outermost first, each as one bit-parallel
     multi-source search.
     """
@@ -263,11 +263,11 @@ def diameter_of_connected(und: DataFrame) -> int:
     top = levels.agg(F.max("depth")).first()[0]
     lower = max(lower, top)
     for i in range(top, 0, -1):
-        if lower > 2 * i:
+        if lower >= 2 * i:
             return lower
         fringe = levels.where(F.col("depth") == i).select("node")
         lower = max(lower, eccentricities(und, fringe).agg(F.max("eccentricity")).first()[0] or 0)
-        if lower > 2 * (i - 1):
+        if lower >= 2 * (i - 1):
             return lower
     return lower
 
