@@ -151,7 +151,8 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE)
     own = F.pmod(F.xxhash64("fp"), parts)
     cells = F.transform(F.sequence(F.lit(0).cast("long"), parts - 1),
                         lambda other: F.least(own, other) * parts + F.greatest(own, other))
-    rows = keyed.join(shared, "key").select("key", F.explode(cells).alias("cell"), "fp")
+    # Spark sizes ``keyed`` by the fingerprints before they were exploded and would broadcast all of it.
+    rows = keyed.join(shared.hint("merge"), "key").select("key", F.explode(cells).alias("cell"), "fp")
     return (rows.repartition("key", "cell").sortWithinPartitions("key", "cell")
             .mapInArrow(_bucket_links(max_distance), "u long, v long"))
 
