@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from replygraph.llm import simhash
+from replygraph.operators import summary
 
 
 def plan_of(df) -> str:
@@ -14,3 +15,11 @@ def plan_of(df) -> str:
 def test_fingerprint_blocks_are_shuffled(spark):
     prints = spark.range(40).select(F.xxhash64("id").alias("fp"))
     assert "Broadcast" not in plan_of(simhash.fingerprint_links(prints))
+
+
+def test_component_rounds_are_shuffled(spark, monkeypatch):
+    plans, run = [], summary.materialize_observed
+    monkeypatch.setattr(summary, "materialize_observed", lambda df, **metrics: plans.append(plan_of(df)) or run(df, **metrics))
+    path = spark.createDataFrame([(k, k + 1) for k in range(9)], "u long, v long")
+    assert {r.component for r in summary.connected_components(path).collect()} == {0}
+    assert len(plans) > 2 and not any("Broadcast" in p for p in plans)
