@@ -114,7 +114,8 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int = TOP_K, n_pivots:
         "id", "vector", F.explode(_cells_to_search(F.col("vector"), pivots, radius, size, k)).alias("cell")))
     for row in queries.groupBy("cell").count().collect():
         asking[row["cell"]] = row["count"]
-    pairs = _blocks(queries, "queries", asking).join(_blocks(placed, "held", size), "cell")
+    # A query's copies compress to almost nothing in the files, by whose size Spark would broadcast them all.
+    pairs = _blocks(queries, "queries", asking).hint("merge").join(_blocks(placed, "held", size), "cell")
     matches = pairs.select(F.explode(_best_of_block(F.col("queries"), F.col("held"), k)).alias("m")).select("m.*")
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return matches.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k).select(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from replygraph.llm import simhash
+from replygraph.llm import simhash, vector_search
 from replygraph.operators import summary
 
 
@@ -23,3 +23,8 @@ def test_component_rounds_are_shuffled(spark, monkeypatch):
     path = spark.createDataFrame([(k, k + 1) for k in range(9)], "u long, v long")
     assert {r.component for r in summary.connected_components(path).collect()} == {0}
     assert len(plans) > 2 and not any("Broadcast" in p for p in plans)
+
+
+def test_copies_of_queries_are_shuffled(spark):
+    vectors = spark.range(50).select("id", F.array("id", F.lit(1).cast("long")).alias("vector"))
+    assert "Broadcast" not in plan_of(vector_search.top_matches(vectors, F.col("id") % 5 == 0, k=3))
