@@ -123,13 +123,24 @@ def _start(edges: DataFrame, by: tuple[str, ...], keep_all_nodes: bool) -> DataF
         *by, "node", F.coalesce("rank", F.lit(0.0)).alias("rank"))
 
 
+def _steady_decay(changes: list[tuple[float, float]]) -> float | None:
+    """The factor by which all changes shrink per round, from each round's sum of changes and of
+    their sizes; None until the last two rounds agree on it."""
+    if len(changes) < 3:
+        return None
+    factors = [now / before if before else 0.0 for a, b in zip(changes[-3:], changes[-2:]) for before, now in zip(a, b)]
+    return factors[-1] if 0 < factors[-1] < 1 and max(factors) - min(factors) < 0.01 else None
+
+
 def pagerank_converged(edges: DataFrame, rel_tol: float = 5e-7, damping: float = DAMPING,
                        max_iter: int = 1000) -> DataFrame:
     """Fixed point of the keep-all recurrence over complete rows: ``node, rank``.
 
     Iterates from 1.0 until no rank changes by more than ``(1 - damping) * rel_tol``. The
-    remaining changes then add up to at most ``rel_tol`` of every node's rank. Raises if
-    ``max_iter`` rounds don't suffice.
+    remaining changes then add up to at most ``rel_tol`` of every node's rank, wherever the
+    round started. So once all changes shrink by a steady factor, the ranks jump to where these
+    changes lead, and the rounds go on from there; each jump needs changes half as large as the
+    last one. Raises if ``max_iter`` rounds don't suffice. The returned ranks are those of a plain round.
     """
     edges = edges.where(F.col("from_node").isNotNull() & F.col("to_node").isNotNull())
     salted, links = _transitions(edges, ())
@@ -139,20 +150,27 @@ def pagerank_converged(edges: DataFrame, rel_tol: float = 5e-7, damping: float =
         nodes = keep(everyone)
         ranks = materialize(nodes.select("node", F.lit(1.0).alias("rank")))
         ranks_table = ranks
+        changes, jumped_at = [], float("inf")
         for _ in range(max_iter):
             incoming = _contributions(salted, links, ranks, (), damping)
             new_rank = F.lit(1.0 - damping) + F.coalesce("incoming", F.lit(0.0))
+            step = F.col("rank") - F.col("_old")
             nxt, stats = materialize_observed(
                 nodes.join(incoming, "node", "left").join(ranks.withColumnRenamed("rank", "_old"), "node", "left")
                 .select("node", new_rank.alias("rank"), "_old"),
                 # Changes of the size of rounding errors don't count.
-                change=F.max(F.abs(F.col("rank") - F.col("_old")) - F.col("rank") * 1e-14),
+                change=F.max(F.abs(step) - F.col("rank") * 1e-14), total=F.sum(step), size=F.sum(F.abs(step)),
             )
             change = stats["change"] or 0.0
             discard(ranks_table)
             ranks_table, ranks = nxt, nxt.select("node", "rank")
             if change <= (1.0 - damping) * rel_tol:
                 break
+            changes.append((stats["total"], stats["size"]))
+            decay = _steady_decay(changes)
+            if decay and stats["size"] < jumped_at / 2:
+                ranks = nxt.select("node", (F.col("rank") + step * (decay / (1 - decay))).alias("rank"))
+                changes, jumped_at = [], stats["size"]
         else:
             raise RuntimeError(f"ranks still change after {max_iter} rounds")
         nodes.unpersist()
