@@ -23,6 +23,7 @@ node, so no other join touches the edges. Each round's ranks are written.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,6 +31,8 @@ from replygraph.operators.iteration import discard, keep, materialize, materiali
 from replygraph.operators.skew import Salted, join_split, salt_edges
 
 DAMPING = 0.85
+#: Earlier rounds that the start of the next one may draw on, besides the last.
+EARLIER_ROUNDS = 5
 
 
 def link_counts(edges: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
@@ -71,6 +74,11 @@ def _contributions(salted: Salted, links: DataFrame, ranks: DataFrame, by: tuple
     ``(source, salt)``; only the node side moves, the edges stay in place."""
     shares = ranks.join(links, [*by, "node"]).select(
         *by, F.col("node").alias("from_node"), (F.col("rank") * F.lit(damping) / F.col("n_links")).alias("share"))
+    return _incoming(salted, shares, by)
+
+
+def _incoming(salted: Salted, shares: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """``[by...,] node, incoming``: the shares per link, ``[by...,] from_node, share``, summed up over each node's incoming links."""
     joined = salted.edges.join(salted.spread(shares, "from_node"), [*by, "from_node", "salt"], "inner")
     return joined.groupBy(*by, F.col("to_node").alias("node")).agg(F.sum(F.col("share") * F.col("mult")).alias("incoming"))
 
@@ -123,13 +131,12 @@ def _start(edges: DataFrame, by: tuple[str, ...], keep_all_nodes: bool) -> DataF
         *by, "node", F.coalesce("rank", F.lit(0.0)).alias("rank"))
 
 
-def _steady_decay(changes: list[tuple[float, float]]) -> float | None:
-    """The factor by which all changes shrink per round, from each round's sum of changes and of
-    their sizes; None until the last two rounds agree on it."""
-    if len(changes) < 3:
-        return None
-    factors = [now / before if before else 0.0 for a, b in zip(changes[-3:], changes[-2:]) for before, now in zip(a, b)]
-    return factors[-1] if 0 < factors[-1] < 1 and max(factors) - min(factors) < 0.01 else None
+def _mix(products: np.ndarray) -> list[float]:
+    """How far to go back from the last round's ranks towards each earlier round's, so that the changes
+    cancel out best (least squares). ``products`` holds the changes' inner products, the last round first."""
+    nearer = products[0, 0] - products[0, 1:]
+    between = nearer[:, None] - products[None, 0, 1:] + products[1:, 1:]
+    return [float(w) for w in np.linalg.lstsq(between, nearer, rcond=1e-12)[0]]
 
 
 def pagerank_converged(edges: DataFrame, rel_tol: float = 5e-7, damping: float = DAMPING,
@@ -138,46 +145,51 @@ def pagerank_converged(edges: DataFrame, rel_tol: float = 5e-7, damping: float =
 
     Iterates from 1.0 until no rank changes by more than ``(1 - damping) * rel_tol``. The
     remaining changes then add up to at most ``rel_tol`` of every node's rank, wherever the
-    round started. So once all changes shrink by a steady factor, the ranks jump to where these
-    changes lead, and the rounds go on from there; each jump needs changes half as large as the
-    last one. Raises if ``max_iter`` rounds don't suffice. The returned ranks are those of a plain round.
+    round started. So a round may start from a mix of the last rounds' ranks whose changes nearly
+    cancel out (Anderson, 1965), which takes far fewer rounds. Changes shrink by ``damping`` in a plain round;
+    where mixing did worse, plain rounds follow until they are that much smaller than at the last mix.
+    Raises if ``max_iter`` rounds don't suffice. The returned ranks are those that a round computed.
     """
     edges = edges.where(F.col("from_node").isNotNull() & F.col("to_node").isNotNull())
     salted, links = _transitions(edges, ())
     try:
         everyone = edges.select(F.col("from_node").alias("node")).unionByName(
             edges.select(F.col("to_node").alias("node"))).distinct()
-        nodes = keep(everyone)
-        ranks = materialize(nodes.select("node", F.lit(1.0).alias("rank")))
-        ranks_table = ranks
-        changes, jumped_at = [], float("inf")
+        state = materialize(everyone.join(links, "node", "left").select("node", "n_links", F.lit(1.0).alias("rank0")))
+        start, products, mixed_at = F.col("rank0"), np.zeros((0, 0)), float("inf")
         for _ in range(max_iter):
-            incoming = _contributions(salted, links, ranks, (), damping)
-            new_rank = F.lit(1.0 - damping) + F.coalesce("incoming", F.lit(0.0))
-            step = F.col("rank") - F.col("_old")
-            nxt, stats = materialize_observed(
-                nodes.join(incoming, "node", "left").join(ranks.withColumnRenamed("rank", "_old"), "node", "left")
-                .select("node", new_rank.alias("rank"), "_old"),
+            earlier = range(min(len(products), EARLIER_ROUNDS))
+            shares = state.where("n_links > 0").select(
+                F.col("node").alias("from_node"), (start * F.lit(damping) / F.col("n_links")).alias("share"))
+            # The ranks and changes of earlier rounds move up by one column.
+            before = state.select("node", "n_links", start.alias("start"), *[
+                F.col(f"{what}{k}").alias(f"{what}{k + 1}") for k in earlier for what in ("rank", "change")])
+            rank = F.lit(1.0 - damping) + F.coalesce("incoming", F.lit(0.0))
+            after = before.join(_incoming(salted, shares), "node", "left").withColumn("rank0", rank).withColumn(
+                "change0", F.col("rank0") - F.col("start")).drop("incoming", "start")
+            previous = state
+            state, stats = materialize_observed(
+                after,
                 # Changes of the size of rounding errors don't count.
-                change=F.max(F.abs(step) - F.col("rank") * 1e-14), total=F.sum(step), size=F.sum(F.abs(step)),
+                most=F.max(F.abs("change0") - F.col("rank0") * 1e-14), size=F.sum(F.abs("change0")),
+                **{f"by{k}": F.sum(F.col("change0") * F.col(f"change{k}")) for k in range(len(earlier) + 1)},
             )
-            change = stats["change"] or 0.0
-            discard(ranks_table)
-            ranks_table, ranks = nxt, nxt.select("node", "rank")
-            if change <= (1.0 - damping) * rel_tol:
+            discard(previous)
+            if (stats["most"] or 0.0) <= (1.0 - damping) * rel_tol:
                 break
-            changes.append((stats["total"], stats["size"]))
-            decay = _steady_decay(changes)
-            if decay and stats["size"] < jumped_at / 2:
-                ranks = nxt.select("node", (F.col("rank") + step * (decay / (1 - decay))).alias("rank"))
-                changes, jumped_at = [], stats["size"]
+            row = np.array([stats[f"by{k}"] for k in range(len(earlier) + 1)])
+            products = np.block([[row[:1, None], row[None, 1:]], [row[1:, None], products[:len(earlier), :len(earlier)]]])
+            start = F.col("rank0")
+            if len(products) > 1 and stats["size"] <= damping * mixed_at:
+                mixed_at = stats["size"]
+                for k, weight in enumerate(_mix(products), 1):
+                    start = start - F.lit(weight) * (F.col("rank0") - F.col(f"rank{k}"))
         else:
             raise RuntimeError(f"ranks still change after {max_iter} rounds")
-        nodes.unpersist()
     finally:
         links.unpersist()
         salted.unpersist()
-    return ranks
+    return state.select("node", F.col("rank0").alias("rank"))
 
 
 def pagerank_tolerance(edges: DataFrame, rel_tol: float = 5e-3, damping: float = DAMPING) -> DataFrame:

@@ -52,6 +52,13 @@ def test_ranks_are_exact_on_a_layered_graph(spark):
         pagerank.pagerank_converged(edges, max_iter=1)
 
 
+def test_ranks_settle_in_few_rounds(spark):
+    # What node 3 adds goes round between 1 and 2, losing 15 % a round: about 90 plain rounds.
+    ranks = {r.node: r["rank"] for r in pagerank.pagerank_converged(_edges(spark, [(1, 2), (2, 1), (3, 1)]), max_iter=15).collect()}
+    first = (0.15 + 0.85 * 0.15 + 0.85 * 0.15) / (1 - 0.85**2)
+    assert ranks == pytest.approx({1: first, 2: 0.15 + 0.85 * first, 3: 0.15}, rel=1e-6)
+
+
 def test_only_ranks_equal_up_to_rounding_tie(spark):
     ranks = spark.createDataFrame([(1, 1.0), (2, 1.0 + 4e-9), (3, 0.5), (4, 0.5 * (1 + 1e-12))], "node bigint, rank double")
     assert [r.node for r in pagerank.top_ranked(ranks, 3).orderBy("position").collect()] == [2, 1, 3]
