@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from replygraph.llm import simhash, vector_search
-from replygraph.operators import summary
+from replygraph.operators import recommend, summary
 from replygraph.operators.iteration import sized_broadcast
 from replygraph.runtime import BROADCAST_ROWS_CONF
 
@@ -42,3 +44,19 @@ def test_counted_tables(spark, n_rows, n_columns, broadcast):
         assert ("Broadcast" in plan_of(joined)) == broadcast
     finally:
         spark.conf.unset(BROADCAST_ROWS_CONF)
+
+
+def test_contacts_are_counted_in_every_group(spark, monkeypatch):
+    """Three candidates who met ten users make 30 rows, but 600 in twenty groups."""
+    reached = spark.range(20).selectExpr("id AS set_id", "explode(array(1L, 2L, 3L)) AS node", "2 AS depth", "node + 1 AS paths")
+    edges = spark.range(10, 20).selectExpr("explode(array(1L, 2L, 3L)) AS from_node", "id AS to_node").union(spark.sql("SELECT 1L, 2L"))
+    expected = sorted(recommend.scored_recommendations(reached, edges, by=("set_id",)).collect())
+    assert len(expected) == 20 * 5 and {r.shared for r in expected} == {10}
+    monkeypatch.setattr(recommend, "PAIRS_PER_TASK", 4)
+    spark.conf.set(BROADCAST_ROWS_CONF, "50")
+    try:
+        scored = recommend.scored_recommendations(reached, edges, by=("set_id",))
+        assert re.search(r"SortMergeJoin \[set_id#\d+L, other#", plan_of(scored))
+        assert sorted(scored.collect()) == expected
+    finally:
+        spark.conf.unset(BROADCAST_ROWS_CONF)
