@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from replygraph.operators.edges import complete_edges
-from replygraph.operators.iteration import keep, materialize, materialize_observed, sized_broadcast
+from replygraph.operators.iteration import materialize, materialize_observed, sized_broadcast
+from replygraph.operators.skew import Salted, salt_edges
 
 #: Sets searched for at once: each has a column, so one pass over the edges serves them all.
 SETS_AT_ONCE = 32
@@ -16,7 +17,7 @@ SETS_AT_ONCE = 32
 _ALWAYS = -(2**63)
 
 
-def _arrivals(edges: DataFrame, origins: DataFrame, n_sets: int) -> DataFrame:
+def _arrivals(edges: Salted, origins: DataFrame, n_sets: int) -> DataFrame:
     """``node, t0, t1, ...``: when each node first holds each set's item, in microseconds.
 
     A node's time is corrected as long as an earlier way is found. Only nodes whose time has
@@ -27,8 +28,9 @@ def _arrivals(edges: DataFrame, origins: DataFrame, n_sets: int) -> DataFrame:
     state, size = materialize_observed(first.select("*", *[F.col(t).alias(n) for t, n in zip(times, news)]), changed=F.count(F.lit(1)))
     while size["changed"]:
         changed = reduce(lambda a, b: a | b, [F.col(n).isNotNull() for n in news])
-        front = sized_broadcast(state.where(changed).select(F.col("node").alias("from_node"), *news), size["changed"])
-        steps = edges.join(front, "from_node").groupBy(F.col("to_node").alias("node")).agg(
+        front = edges.spread(state.where(changed).select(F.col("node").alias("from_node"), *news), "from_node")
+        front = sized_broadcast(front, size["changed"] + edges.n_hot * edges.buckets, otherwise="shuffle_hash")
+        steps = edges.edges.join(front, ["from_node", "salt"]).groupBy(F.col("to_node").alias("node")).agg(
             *[F.min(F.when(F.col("at") > F.col(n), F.col("at"))).alias(f"s{n}") for n in news])
         merged = state.drop(*news).join(steps, "node", "full")
         earlier = [F.when(F.col(f"s{n}") < F.coalesce(t, F.lit(2**63 - 1)), F.col(f"s{n}")).alias(n) for t, n in zip(times, news)]
@@ -46,7 +48,8 @@ def earliest_arrivals(edges: DataFrame, origins: DataFrame) -> DataFrame:
     origins = materialize(origins.select("set_id", "node").dropna().distinct())
     # One row per search request, which are few beside the users.
     sets = materialize(origins.select("set_id").distinct().withColumn("number", F.row_number().over(Window.orderBy("set_id")) - 1))
-    edges = keep(complete_edges(edges).select("from_node", "to_node", F.unix_micros("ts").alias("at")))
+    # Dealt out by source once, so that a round moves only the nodes it looks at and never the edges.
+    edges = salt_edges(complete_edges(edges).select("from_node", "to_node", F.unix_micros("ts").alias("at")))
     found = []
     for lo in range(0, sets.count(), SETS_AT_ONCE):
         some = sets.where(F.col("number").between(lo, lo + SETS_AT_ONCE - 1)).withColumn("slot", F.col("number") - lo)

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import itertools
 import random
+import re
 from datetime import datetime, timedelta
 
 import pytest
 
 from replygraph.operators import arrivals
+from replygraph.runtime import BROADCAST_ROWS_CONF
 
 
 def replay(rows, origins):
@@ -39,6 +41,22 @@ def test_equals_a_replay(spark, monkeypatch, at_once):
     assert sorted((tuple(r) for r in found.collect()), key=str) == replay(rows, origins)
 
 
+def test_edges_are_not_moved_again_in_each_round(spark, monkeypatch):
+    plans, run = [], arrivals.materialize_observed
+    monkeypatch.setattr(arrivals, "materialize_observed",
+                        lambda df, **metrics: plans.append(df._jdf.queryExecution().executedPlan().toString()) or run(df, **metrics))
+    rows = [(k, k + 1, "answer", datetime(2024, 1, 1) + timedelta(hours=k)) for k in range(5)]
+    edges = spark.createDataFrame(rows, "from_node bigint, to_node bigint, edge_type string, ts timestamp")
+    spark.conf.set(BROADCAST_ROWS_CONF, "0")
+    try:
+        found = arrivals.earliest_arrivals(edges, spark.createDataFrame([(1, 0)], "set_id bigint, node bigint"))
+        assert sorted((tuple(r) for r in found.collect()), key=str) == replay(rows, [(1, 0)])
+    finally:
+        spark.conf.unset(BROADCAST_ROWS_CONF)
+    rounds = [re.findall(r"Exchange hashpartitioning\(from_node.*ENSURE_REQUIREMENTS", p) for p in plans[2:]]  # the first round deals them out
+    assert len(rounds) > 3 and all(len(moved) == 1 for moved in rounds)
+
+
 def test_no_origins_and_no_edges(spark):
     edges = spark.createDataFrame([], "from_node bigint, to_node bigint, edge_type string, ts timestamp")
     none = spark.createDataFrame([], "set_id bigint, node bigint")
