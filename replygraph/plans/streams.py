@@ -17,6 +17,9 @@ from replygraph.streaming import operators as so
 from replygraph.streaming.sinks import append_files, upsert_stream
 from replygraph.streaming.sources import interaction_stream, line_streams
 
+#: Days and layers make a few thousand groups, whatever the number of interactions.
+DAILY_STATE_PARTITIONS = 4
+
 
 def _schema(df: DataFrame) -> str:
     return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in df.schema.fields)
@@ -37,10 +40,10 @@ def run_append(stream: DataFrame, name: str, data_dir: str) -> DataFrame:
     return spark.read.schema(_schema(stream)).parquet(path)
 
 
-def run_upsert(stream: DataFrame, name: str, data_dir: str, keys: list[str]) -> DataFrame:
+def run_upsert(stream: DataFrame, name: str, data_dir: str, keys: list[str], state_partitions: int | None = None) -> DataFrame:
     spark = stream.sparkSession
     root, progress = _places(spark, name, data_dir)
-    upsert_stream(stream, root, keys, progress).awaitTermination()
+    upsert_stream(stream, root, keys, progress, state_partitions=state_partitions).awaitTermination()
     table = read_latest(spark, root, _schema(stream))
     if table is None:
         return spark.createDataFrame([], _schema(stream))
@@ -78,7 +81,7 @@ def stream_top_answerers(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_watermarked_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per UTC day and layer under a one-day event-time watermark."""
     return run_upsert(so.watermarked_daily_counts(interaction_stream(spark, data_dir, max_files_per_trigger=16)), "daily_counts", data_dir,
-                      ["day", "edge_type"])
+                      ["day", "edge_type"], state_partitions=DAILY_STATE_PARTITIONS)
 
 
 def stream_ingest_interactions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,8 @@ from collections import Counter
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from replygraph.plans import streams
+from replygraph.runtime import job_paths
 from replygraph.sources import lines as ln
 from replygraph.sources.sinks import read_latest
 from replygraph.streaming import operators as so
@@ -116,3 +118,16 @@ def test_watermark_drops_rows_older_than_a_day(spark, tmp_path):
     got = {(r.day.isoformat(), r.n_rows) for r in read_latest(spark, root, "day date, edge_type string, n_rows bigint").collect()}
     # The late 03-10 row arrives after the watermark passed 03-12 12:00 and is dropped.
     assert got == {("2024-03-10", 1), ("2024-03-13", 2)}
+
+
+def test_daily_counts_keep_few_state_partitions(spark, sf0001):
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "24")
+    try:
+        streams.stream_watermarked_daily_counts(spark, sf0001)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "24"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    _, progress = job_paths(spark, "daily_counts", sf0001)
+    partitions = [p for p in os.listdir(os.path.join(progress, "state", "0")) if p.isdigit()]
+    assert len(partitions) == streams.DAILY_STATE_PARTITIONS
