@@ -6,7 +6,9 @@ import random
 
 import pytest
 
+from replygraph.operators import cores
 from replygraph.operators.cores import core_numbers
+from replygraph.operators.skew import salt_edges
 from replygraph.plans import shape
 from replygraph.sources.tables import read_interactions
 
@@ -49,3 +51,22 @@ def test_whole_tables(spark, sf001, odd):
 
 def test_no_links(spark):
     assert core_numbers(spark.createDataFrame([], "from_node bigint, to_node bigint")).count() == 0
+
+
+def test_only_users_who_may_fall_are_looked_at_again(spark):
+    # 1 fell from 5 to 2: that shakes 2, who counted on it, but neither 3, who stays below, nor 4, who was above, nor 5, who isn't linked.
+    links = salt_edges(spark.createDataFrame([(1, 2), (1, 3), (1, 4), (3, 5)], "src bigint, dst bigint"), key="src", spread_by="dst")
+    state = spark.createDataFrame([(1, 2, 5), (2, 4, 4), (3, 2, 2), (4, 9, 9), (5, 4, 4)], "node bigint, core bigint, before bigint")
+    assert [r.dst for r in cores._shaken(links, state, 1).collect()] == [2]
+    links.unpersist()
+
+
+def test_many_falling_values(spark):
+    rng = random.Random(5)
+    pairs = [(rng.randint(1, 40), rng.randint(1, 10 * (1 + i % 4))) for i in range(120)]
+    spark.conf.set("spark.replygraph.broadcastRowLimit", "8")
+    try:
+        found = [tuple(r) for r in core_numbers(spark.createDataFrame(pairs, "from_node bigint, to_node bigint")).collect()]
+    finally:
+        spark.conf.unset("spark.replygraph.broadcastRowLimit")
+    assert sorted(found) == sorted(peeled(pairs).items())
