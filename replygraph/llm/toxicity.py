@@ -45,7 +45,9 @@ _KNOWN_WORDS = 400_000
 
 # Digits that are written for letters.
 _FOR_LETTERS = str.maketrans({"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t"})
-_SPACED = re.compile(r"\b(?:\w\s){2,}\w\b")
+# Single letters with gaps between them. Only places after a gap are tried, so a run's first letter may stand before the match.
+_SPACED = re.compile(r"\s+\w(?:\s+\w)+\b")
+_SINGLE = re.compile(r"\b\w$")
 _REPEATED = re.compile(r"(.)\1+")
 
 
@@ -60,7 +62,25 @@ def _bare(word: str) -> str:
 def _words(text: str | None) -> set[str]:
     """The different words of a text in lower case, and those spelled out in single letters."""
     text = (text or "").lower()
-    return {*text.split(), *("".join(found.split()) for found in _SPACED.findall(text))}
+    words = {*text.split()}
+    for found in _SPACED.finditer(text):
+        first = _SINGLE.search(text, max(found.start() - 2, 0), found.start())
+        letters = (first[0] if first else "") + "".join(found[0].split())
+        if len(letters) > 2:
+            words.add(letters)
+    return words
+
+
+def _summed(table: np.ndarray, owner: np.ndarray, code: np.ndarray, weight: np.ndarray, at_once: int = 1 << 20):
+    """The table's rows for each word's subsequences, weighted and summed up: words and their sums, some words at a time."""
+    starts = np.flatnonzero(np.diff(owner, prepend=-1))
+    ends = np.append(starts[1:], owner.size)
+    step = max(1, at_once // (table.shape[1] * 16))
+    for lo in range(0, starts.size, step):
+        a, b = starts[lo], ends[min(lo + step, starts.size) - 1]
+        rows = table[code[a:b]]
+        rows *= weight[a:b, None]
+        yield owner[starts[lo:lo + step]], np.add.reduceat(rows, starts[lo:lo + step] - a)
 
 
 class Kernel:
@@ -73,6 +93,12 @@ class Kernel:
         np.add.at(self.table, (code, owner), weight)
         self.table /= np.maximum(np.linalg.norm(self.table, axis=0), 1e-9)
         self.in_table = self.table.any(1)
+        # Landmarks side by side in the alphabet are alike, so a bound for several at once is close.
+        self.bounds = [np.maximum.reduceat(self.table, np.arange(0, self.size, some), axis=1) for some in (self.size, 6)]
+        self._forget()
+
+    def _forget(self) -> None:
+        """Start the known words anew; row 0 stands for words unlike any landmark."""
         self.seen: dict[str, int] = {}
         self.rows = [np.zeros((1, self.size), np.float32)]
         self.n_rows = 1
@@ -96,24 +122,26 @@ class Kernel:
 
     def _learn(self, words: list[str]) -> None:
         """Remember each word's row of kernel values, row 0 for words unlike any landmark."""
-        bare = [*map(_bare, words)]
+        spelled: dict[str, list[str]] = {}
+        for word in words:
+            spelled.setdefault(_bare(word), []).append(word)
+        bare = [*spelled]
         length = np.array([len(w) + 2 for w in bare])
         norm = np.sqrt(sum(np.maximum(length - last, 0) * (last - 1) * DECAY ** (2 * last - 4) for last in range(2, REACH + 1)))
         owner, code, weight = self._subsequences(bare)
-        # A word whose subsequences in the table weigh too little can't be close to a landmark.
-        possible = np.sqrt(np.bincount(owner, weight**2, len(words))) >= LEAST_KERNEL * norm
-        keep = possible[owner]
-        owner, code, weight = owner[keep], code[keep], weight[keep]
-        which, starts = np.unique(owner, return_index=True)
+        # Most words stay too far off even if each subsequence counts for the landmark where it weighs most.
+        for bound in self.bounds:
+            near = np.zeros(len(bare), bool)
+            for some, values in _summed(bound, owner, code, weight):
+                near[some] = (values > LEAST_KERNEL * norm[some, None]).any(1)
+            owner, code, weight = (x[near[owner]] for x in (owner, code, weight))
         self.seen.update(dict.fromkeys(words, 0))
-        for lo in range(0, which.size, 20_000):
-            some = which[lo:lo + 20_000]
-            a, b = starts[lo], starts[lo + 20_000] if lo + 20_000 < which.size else owner.size
-            values = np.add.reduceat(self.table[code[a:b]] * weight[a:b, None], starts[lo:lo + 20_000] - a) / norm[some, None]
-            values = np.clip((values - LEAST_KERNEL) / (FULL_KERNEL - LEAST_KERNEL), 0, 1)
+        for some, values in _summed(self.table, owner, code, weight):
+            values = np.clip((values / norm[some, None] - LEAST_KERNEL) / (FULL_KERNEL - LEAST_KERNEL), 0, 1)
             close = values.any(1)
             self.rows.append(values[close])
-            self.seen.update(zip([words[w] for w in some[close]], range(self.n_rows, self.n_rows + int(close.sum()))))
+            for row, word in enumerate(some[close], self.n_rows):
+                self.seen.update(dict.fromkeys(spelled[bare[word]], row))
             self.n_rows += int(close.sum())
 
     def closest(self, texts: list[str | None]) -> np.ndarray:
@@ -121,13 +149,13 @@ class Kernel:
         words = [_words(t) for t in texts]
         new = set().union(*words).difference(self.seen)
         if len(self.seen) + len(new) > _KNOWN_WORDS:
-            self.seen, self.rows, self.n_rows = {}, self.rows[:1], 1
+            self._forget()
             new = set().union(*words)
         if new:
             self._learn(list(new))
             self.rows = [np.concatenate(self.rows)]
         table = self.rows[0]
-        return np.stack([table[list({0}.union(map(self.seen.__getitem__, w)))].max(0) for w in words])
+        return np.stack([table[[*{0, *map(self.seen.__getitem__, w)}]].max(0) for w in words])
 
 
 @lru_cache(maxsize=2)

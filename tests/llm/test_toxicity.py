@@ -36,7 +36,21 @@ def test_kernel_equals_plain_sum():
     assert found == pytest.approx(np.array(want), abs=0.05)
 
 
-@pytest.mark.parametrize("text", ["l.o.s.e.r", "looooser", "l0ser", "you l o s e r there", "LOSER!!", "lo$$ser"])
+def test_repeated_subsequences_count_together():
+    # Made-up word in which the landmark's letters recur.
+    assert toxicity.Kernel(("rerer",)).closest(["fürererüver"])[0, 0] > 0.5
+
+
+def test_values_stay_right_once_known_words_are_forgotten(monkeypatch):
+    monkeypatch.setattr(toxicity, "_KNOWN_WORDS", 4)
+    kernel, found = toxicity.Kernel(("idiot", "loser")), []
+    for text in ["an idiot", "two losers there", "loser", "a plain table", "idiot"]:
+        found.append(kernel.closest([text])[0].round(2).tolist())
+    assert found == [toxicity.Kernel(("idiot", "loser")).closest([text])[0].round(2).tolist()
+                     for text in ["an idiot", "two losers there", "loser", "a plain table", "idiot"]]
+
+
+@pytest.mark.parametrize("text", ["l.o.s.e.r", "looooser", "l0ser", "you l o s e r there", "(l o s e r)", "l  o  s\ne r", "LOSER!!", "lo$$ser"])
 def test_disguises_spell_like_the_plain_word(text):
     assert toxicity.Kernel(("loser",)).closest([text])[0, 0] == pytest.approx(1)
 
